@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # White space at either end: ASCII controls that act as spaces, NEL, and
 # every Unicode space separator (no-break, ideographic, line, paragraph ...).
-_EDGE_SPACE = r"^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$"
+EDGE_SPACE = r"^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$"
 
 # Standard labels for the source systems' code values, keyed by the
 # cleaned, upper-cased code.
@@ -39,7 +39,7 @@ UNKNOWN = "Unknown"
 def clean(col: Column | str) -> Column:
     """Strip white space from both ends; an empty result becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.regexp_replace(c, _EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(F.regexp_replace(c, EDGE_SPACE, ""), F.lit(""))
 
 
 def code(col: Column | str) -> Column:
@@ -66,4 +66,4 @@ def country_label(col: Column | str) -> Column:
 def has_edge_space(col: Column | str) -> Column:
     """True when the text has white space at either end."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(_EDGE_SPACE)
+    return c.rlike(EDGE_SPACE)

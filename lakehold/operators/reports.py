@@ -21,8 +21,14 @@ from lakehold.functions.text import UNKNOWN
 from lakehold.operators.ranking import global_position
 from lakehold.operators.star import UNKNOWN_KEY
 
-_known_customer = F.when(F.col("customer_key") != UNKNOWN_KEY, F.col("customer_key"))
-_known_product = F.when(F.col("product_key") != UNKNOWN_KEY, F.col("product_key"))
+def _known_customer() -> Column:
+    """The customer key, NULL for the unknown member (so distinct counts skip it)."""
+    return F.when(F.col("customer_key") != UNKNOWN_KEY, F.col("customer_key"))
+
+
+def _known_product() -> Column:
+    """The product key, NULL for the unknown member."""
+    return F.when(F.col("product_key") != UNKNOWN_KEY, F.col("product_key"))
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -40,8 +46,8 @@ def key_metrics(fact: DataFrame) -> DataFrame:
         _sum_long("quantity").alias("total_quantity"),
         F.count(F.lit(1)).alias("total_lines"),
         F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct(_known_customer).alias("total_customers"),
-        F.count_distinct(_known_product).alias("total_products"),
+        F.count_distinct(_known_customer()).alias("total_customers"),
+        F.count_distinct(_known_product()).alias("total_products"),
     ).withColumn("avg_order_value",
                  F.col("total_sales") / F.nullif(F.col("total_orders"), F.lit(0)))
 
@@ -64,7 +70,7 @@ def key_metrics_rollup(fact: DataFrame, customers: DataFrame, products: DataFram
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct(_known_customer).alias("total_customers"),
+        F.count_distinct(_known_customer()).alias("total_customers"),
     ).select("country", "category",
              F.when(F.col("level") == 3, 2).otherwise(F.col("level")).cast("int").alias("level"),
              "total_sales", "total_quantity", "total_orders", "total_customers"))
@@ -75,7 +81,7 @@ def _customer_activity(fact: DataFrame) -> DataFrame:
         F.count_distinct("order_number").alias("orders"),
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
-        F.count_distinct(_known_product).alias("distinct_products"),
+        F.count_distinct(_known_product()).alias("distinct_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -121,7 +127,7 @@ def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct(_known_customer).alias("buyers"),
+        F.count_distinct(_known_customer()).alias("buyers"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
     )
@@ -190,7 +196,7 @@ def _trend(fact: DataFrame, period: Column, name: str) -> DataFrame:
     return fact.groupBy(period.alias(name)).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_number").alias("orders"),
-        F.count_distinct(_known_customer).alias("customers"),
+        F.count_distinct(_known_customer()).alias("customers"),
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
     )
@@ -250,7 +256,7 @@ def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders and sales per customer country with each country's share."""
     lines = _with_dims(fact, customers, None, ["country"])
     per = lines.groupBy(F.coalesce("country", F.lit(UNKNOWN)).alias("country")).agg(
-        F.count_distinct(_known_customer).alias("customers"),
+        F.count_distinct(_known_customer()).alias("customers"),
         F.count_distinct("order_number").alias("orders"),
         _sum_long("sales_amount").alias("total_sales"))
     total = fact.agg(_sum_long("sales_amount").alias("_all"))
@@ -268,9 +274,10 @@ def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"))
     # One row per year: a small table joined back on a null-safe key.
-    years = per.groupBy("year").agg(F.sum("total_sales").cast("long").alias("_year_sales"))
-    return per.join(years, per["year"].eqNullSafe(years["year"]), "left").select(
-        "category", per["year"], "lines", "total_sales", "total_quantity",
+    years = per.groupBy(F.col("year").alias("_year")).agg(
+        F.sum("total_sales").cast("long").alias("_year_sales"))
+    return per.join(years, per["year"].eqNullSafe(years["_year"]), "left").select(
+        "category", "year", "lines", "total_sales", "total_quantity",
         _share(F.col("total_sales"), F.col("_year_sales")).alias("year_share"))
 
 
@@ -285,7 +292,7 @@ def sales_by_age_band(fact: DataFrame, customers: DataFrame, as_of: dt.date = AS
     lines = _with_dims(fact, customers, None, ["birthdate"])
     age = F.when(F.col("customer_key") != UNKNOWN_KEY, completed_years("birthdate", as_of))
     return lines.groupBy(age_band(age).alias("age_band")).agg(
-        F.count_distinct(_known_customer).alias("customers"),
+        F.count_distinct(_known_customer()).alias("customers"),
         F.count_distinct("order_number").alias("orders"),
         _sum_long("sales_amount").alias("total_sales"))
 
@@ -295,7 +302,7 @@ def sales_by_customer_profile(fact: DataFrame, customers: DataFrame) -> DataFram
     lines = _with_dims(fact, customers, None, ["gender", "marital_status"])
     per = lines.groupBy(F.coalesce("gender", F.lit(UNKNOWN)).alias("gender"),
                         F.coalesce("marital_status", F.lit(UNKNOWN)).alias("marital_status")
-                        ).agg(F.count_distinct(_known_customer).alias("customers"),
+                        ).agg(F.count_distinct(_known_customer()).alias("customers"),
                               _sum_long("sales_amount").alias("total_sales"))
     return per.withColumn("avg_sales_per_customer",
                           F.col("total_sales") / F.nullif(F.col("customers"), F.lit(0)))
@@ -306,7 +313,7 @@ def sales_by_product_line(fact: DataFrame, products: DataFrame) -> DataFrame:
     lines = _with_dims(fact, None, products, product_cols=["product_line", "cost"])
     line_margin = F.col("sales_amount") - F.col("quantity").cast("long") * F.col("cost").cast("long")
     return lines.groupBy(F.coalesce("product_line", F.lit(UNKNOWN)).alias("product_line")).agg(
-        F.count_distinct(_known_product).alias("products_sold"),
+        F.count_distinct(_known_product()).alias("products_sold"),
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
         F.sum(line_margin).cast("long").alias("margin"))
@@ -473,7 +480,7 @@ def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> Dat
     """
     return fact.groupBy(month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(_known_customer, rsd).cast("double").alias("approx_customers"))
+        F.approx_count_distinct(_known_customer(), rsd).cast("double").alias("approx_customers"))
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

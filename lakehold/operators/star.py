@@ -32,8 +32,9 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sh
 
 
 def _unknown_member(spark, schema: T.StructType, values: dict) -> DataFrame:
-    row = [tuple(values.get(f.name) for f in schema)]
-    return spark.createDataFrame(row, schema)
+    """One row of literals with ``schema``; a constant relation, no data source."""
+    return spark.range(1).select(
+        *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """The warehouse's layers as lazy DataFrames: bronze as given, silver, gold.
 
-``Layers`` reads the six bronze tables from a folder of Parquet tables and
-derives silver and gold on demand. Nothing is computed until a report or a
-build asks for it, so Catalyst plans bronze-to-report as one query: only the
-columns a report uses are read, and filters reach the scans.
+``Layers`` starts from whichever layer is at hand (bronze tables in a
+folder, or silver and gold tables already written) and derives the rest on
+demand. Nothing is computed until a report or a build asks for it, so
+Catalyst plans bronze-to-report as one query: only the columns a report
+uses are read, and filters reach the scans.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,15 @@ from lakehold.sources.feeds import BRONZE_TABLES
 SILVER_TABLES = BRONZE_TABLES
 GOLD_TABLES = ("dim_customer", "dim_product", "fact_sales")
 
+_SILVER_STEPS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "crm_cust_info": cleanse.silver_customers,
+    "crm_prd_info": cleanse.silver_products,
+    "crm_sales_details": cleanse.silver_sales,
+    "erp_cust_az12": cleanse.silver_demographics,
+    "erp_loc_a101": cleanse.silver_locations,
+    "erp_px_cat_g1v2": cleanse.silver_categories,
+}
+
 
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One bronze table stored as ``<folder>/<table>.parquet``."""
@@ -27,44 +37,51 @@ def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
 class Layers:
     """Bronze, silver and gold DataFrames of one warehouse."""
 
-    def __init__(self, bronze: dict[str, DataFrame]):
-        missing = set(BRONZE_TABLES) - set(bronze)
-        if missing:
-            raise KeyError(f"bronze tables missing: {sorted(missing)}")
-        self.bronze = bronze
+    def __init__(self, bronze: dict[str, DataFrame] | None = None,
+                 silver: dict[str, DataFrame] | None = None,
+                 gold: dict[str, DataFrame] | None = None):
+        self.bronze = dict(bronze or {})
+        self._silver = dict(silver) if silver is not None else None
+        self._gold = dict(gold or {})
+        if self._silver is None:
+            missing = set(BRONZE_TABLES) - set(self.bronze)
+            if missing:
+                raise KeyError(f"bronze tables missing: {sorted(missing)}")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Layers:
-        return cls({t: read_bronze(spark, folder, t) for t in BRONZE_TABLES})
+        return cls(bronze={t: read_bronze(spark, folder, t) for t in BRONZE_TABLES})
 
-    @cached_property
+    @property
     def silver(self) -> dict[str, DataFrame]:
-        b = self.bronze
-        return {
-            "crm_cust_info": cleanse.silver_customers(b["crm_cust_info"]),
-            "crm_prd_info": cleanse.silver_products(b["crm_prd_info"]),
-            "crm_sales_details": cleanse.silver_sales(b["crm_sales_details"]),
-            "erp_cust_az12": cleanse.silver_demographics(b["erp_cust_az12"]),
-            "erp_loc_a101": cleanse.silver_locations(b["erp_loc_a101"]),
-            "erp_px_cat_g1v2": cleanse.silver_categories(b["erp_px_cat_g1v2"]),
-        }
-
-    @cached_property
+        if self._silver is None:
+            self._silver = {name: step(self.bronze[name]) for name, step in _SILVER_STEPS.items()}
+        return self._silver
+
+    def _gold_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._gold:
+            self._gold[name] = build()
+        return self._gold[name]
+
+    @property
     def dim_customer(self) -> DataFrame:
         s = self.silver
-        return star.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        return self._gold_table("dim_customer", lambda: star.dim_customer(
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
 
-    @cached_property
+    @property
     def dim_product(self) -> DataFrame:
         s = self.silver
-        return star.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        return self._gold_table("dim_product", lambda: star.dim_product(
+            s["crm_prd_info"], s["erp_px_cat_g1v2"]))
 
-    @cached_property
+    @property
     def fact_sales(self) -> DataFrame:
-        return star.fact_sales(self.silver["crm_sales_details"], self.dim_customer,
-                               self.dim_product)
+        return self._gold_table("fact_sales", lambda: star.fact_sales(
+            self.silver["crm_sales_details"], self.dim_customer, self.dim_product))
 
     def fact_with_source_keys(self) -> DataFrame:
+        """The fact built with the silver source keys kept beside the dimension keys."""
         return star.fact_sales(self.silver["crm_sales_details"], self.dim_customer,
                                self.dim_product, with_source_keys=True)
 
