@@ -21,10 +21,11 @@ from lakehold.operators.load import (
     quarantine_rejects,
 )
 from lakehold.operators.store import TableStore
-from lakehold.plans.load_sql import feed_rows_sql, rejected_lines_sql
+from lakehold.plans.load_sql import feed_rows_sql, line_outcomes_sql, rejected_lines_sql
 from lakehold.session import warehouse_root
 from lakehold.sources.feeds import FEEDS, feed
 from lakehold.sources.landing import read_landing_table
+from lakehold.streaming.landing_validation import LandingValidation
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +143,18 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS month,
        CAST(sum(sls_sales) AS BIGINT) AS sales
 FROM decoded GROUP BY 1
 """
+
+
+def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the landed lines as a stream; lines per file and outcome.
+
+    The stream's checkpoint lives in the warehouse, so running this again
+    resumes from where the last run stopped and the counts stay exact.
+    """
+    job = LandingValidation(spark, folder, warehouse_root(spark, folder) + "/streams/landing_validation",
+                            file_glob="landing_lines.parquet")
+    job.run()
+    return job.counts()
+
+
+LINE_OUTCOMES_SQL = line_outcomes_sql(FEEDS)
