@@ -71,7 +71,8 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The latest version of each product with its category, plus key -1.
 
     Latest is the greatest start (a missing start counts oldest), ties to
-    the greatest version id. Products without a known category get
+    the greatest version id, then to the smallest remaining columns in
+    order (NULL first). Products without a known category get
     ``Unknown`` category and subcategory.
     """
     current = pick_first(products.where(F.col("prd_key").isNotNull()), ["prd_key"], [

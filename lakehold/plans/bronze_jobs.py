@@ -24,7 +24,7 @@ from lakehold.operators.store import TableStore
 from lakehold.plans.load_sql import feed_rows_sql, line_outcomes_sql, rejected_lines_sql
 from lakehold.session import warehouse_root
 from lakehold.sources.feeds import FEEDS, feed
-from lakehold.sources.landing import read_landing_table
+from lakehold.sources.landing import read_landed_files, read_landing_table
 from lakehold.streaming.landing_validation import LandingValidation
 
 
@@ -158,3 +158,19 @@ def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LINE_OUTCOMES_SQL = line_outcomes_sql(FEEDS)
+
+
+def load_bronze_from_files(spark: SparkSession, landing_root: str, warehouse_root_path: str,
+                           encoding: str = "UTF-8") -> DataFrame:
+    """Batch-load the six feeds from delivery files under ``landing_root``; returns the audit.
+
+    ``encoding`` names the files' character set, for example ``ISO-8859-1``
+    for extracts from systems that write a legacy single-byte code page
+    (other Java code pages such as ``windows-1252`` need
+    ``spark.sql.legacy.javaCharsets``); text is decoded while the files are
+    scanned.
+    """
+    store = TableStore(spark, warehouse_root_path)
+    lines = read_landed_files(spark, landing_root, FEEDS, encoding=encoding)
+    run_id = load_bronze(store, lines)
+    return audit_rows(store, run_id)

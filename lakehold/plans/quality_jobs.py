@@ -243,7 +243,7 @@ SELECT prd_key, prd_id, CAST(row_number() OVER w AS INTEGER) AS version_no, prd_
        CAST(prd_cost - lag(prd_cost) OVER w AS INTEGER) AS cost_change,
        lead(prd_id) OVER w IS NULL AND row_number() OVER w = count(*) OVER (PARTITION BY prd_key) AS is_current
 FROM silver_crm_prd_info WHERE prd_key IS NOT NULL
-WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id)""")
+WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)""")
 
 CUSTOMER_SOURCE_COVERAGE_SQL = over_silver("""
 SELECT in_demographics, in_location, CAST(count(*) AS BIGINT) AS customers,

@@ -143,7 +143,9 @@ SELECT p.prd_id AS product_key, p.prd_key AS product_number, p.prd_nm AS product
 FROM (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt DESC NULLS LAST,
-                                 prd_id DESC NULLS LAST) AS rn
+                                 prd_id DESC NULLS LAST, cat_id NULLS FIRST, prd_nm NULLS FIRST,
+                                 prd_cost NULLS FIRST, prd_line NULLS FIRST,
+                                 prd_end_dt NULLS FIRST) AS rn
     FROM silver_crm_prd_info WHERE prd_key IS NOT NULL) AS v WHERE rn = 1) AS p
 LEFT JOIN silver_erp_px_cat_g1v2 x ON x.id = p.cat_id
 UNION ALL
