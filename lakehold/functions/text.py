@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 # every Unicode space separator (no-break, ideographic, line, paragraph ...).
 EDGE_SPACE = r"^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$"
 
+# The same white space as a set of characters, for trimming without a regex:
+# tab, LF, VT, FF, CR, space, NEL, no-break space, Ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break,
+# medium mathematical and ideographic spaces.
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+
 # Standard labels for the source systems' code values, keyed by the
 # cleaned, upper-cased code.
 MARITAL_LABELS = {"M": "Married", "S": "Single"}
@@ -39,7 +47,7 @@ UNKNOWN = "Unknown"
 def clean(col: Column | str) -> Column:
     """Strip white space from both ends; an empty result becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.regexp_replace(c, EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(F.btrim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
 def code(col: Column | str) -> Column:
@@ -66,4 +74,4 @@ def country_label(col: Column | str) -> Column:
 def has_edge_space(col: Column | str) -> Column:
     """True when the text has white space at either end."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(EDGE_SPACE)
+    return F.btrim(c, F.lit(WHITESPACE)) != c

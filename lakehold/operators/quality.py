@@ -336,11 +336,16 @@ def orphan_sales_lines(fact_with_keys: DataFrame) -> DataFrame:
                     missing.alias("missing")))
 
 
-def _render(col: Column, dtype: T.DataType) -> Column:
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+            T.DecimalType)
+
+
+def _as_text(col: Column, dtype: T.DataType) -> Column:
+    """A value written as text; dates and timestamps in ISO form, which sorts like the value."""
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return col.cast("string")
 
 
@@ -348,38 +353,67 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
                   rsd: float = 0.01, descriptions: Mapping[str, str] | None = None) -> DataFrame:
     """One row per column of ``df``: type, rows, nulls, distinct values, min and max.
 
-    All statistics come from a single aggregation over the table.
+    The table is read once and turned into ``(column, value)`` pairs, which
+    are counted per distinct pair with a map-side partial aggregation; a
+    second, small aggregation per column gives the statistics. This keeps
+    the shuffle to one narrow row per distinct value, instead of expanding
+    every row once per column as several ``count(DISTINCT)`` in one
+    aggregate would. ``approx`` replaces the exact distinct count by a
+    HyperLogLog++ sketch with relative standard deviation ``rsd`` and skips
+    minimum and maximum.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if approx:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
-            aggs.append(_render(F.min(c), f.dataType).alias(f"lo{i}"))
-            aggs.append(_render(F.max(c), f.dataType).alias(f"hi{i}"))
-        if blanks:
-            is_text = isinstance(f.dataType, T.StringType)
-            aggs.append((F.count_if(c.isNotNull() & (clean(c).isNull())) if is_text
-                         else F.lit(None)).cast("long").alias(f"b{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema):
-        fields = [F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                  F.lit(f.dataType.simpleString()).alias("data_type"),
-                  F.col("_rows").cast("long").alias("rows"),
-                  F.col(f"n{i}").cast("long").alias("null_count")]
-        if blanks:
-            fields.append(F.col(f"b{i}").alias("blank_count"))
-        if approx:
-            fields.append(F.col(f"d{i}").cast("double").alias("approx_distinct"))
-        else:
-            fields += [F.col(f"d{i}").cast("long").alias("distinct_count"),
-                       F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")]
-        if descriptions is not None:
-            fields.append(F.lit(descriptions.get(f.name)).cast("string").alias("description"))
-        rows.append(F.struct(*fields))
-    return wide.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("_p")
-                       ).select("table_name", "_p.*")
+    fields = list(df.schema)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"),
+                 _as_text(F.col(f"`{f.name}`"), f.dataType).alias("s"),
+                 (F.col(f"`{f.name}`").cast("double") if isinstance(f.dataType, _NUMERIC)
+                  else F.lit(None).cast("double")).alias("n"))
+        for i, f in enumerate(fields)])).alias("p")
+    long = df.select(pairs).select("p.i", "p.s", "p.n")
+    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    if approx:
+        per = long.groupBy("i").agg(
+            F.count_if(F.col("s").isNull()).alias("null_count"),
+            F.approx_count_distinct("s", rsd).alias("distinct"))
+    else:
+        values = long.groupBy("i", "s", "n").agg(F.count(F.lit(1)).alias("c"))
+        per = values.groupBy("i").agg(
+            F.sum(F.when(F.col("s").isNull(), F.col("c")).otherwise(0)).alias("null_count"),
+            F.count("s").alias("distinct"),
+            F.sum(F.when(F.col("s").isNotNull() & clean(F.col("s")).isNull(), F.col("c"))
+                  .otherwise(0)).alias("blank_count"),
+            F.min("n").alias("min_n"), F.max("n").alias("max_n"),
+            F.min("s").alias("min_s"), F.max("s").alias("max_s"))
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, _NUMERIC),
+          isinstance(f.dataType, T.StringType), (descriptions or {}).get(f.name))
+         for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string, numeric boolean, text boolean, "
+        "description string")
+    joined = meta.join(per, "i", "left").crossJoin(rows)
+    cols = [F.lit(name).alias("table_name"), "column_name"]
+    if not approx:
+        cols.append((F.col("i") + 1).cast("int").alias("ordinal"))
+        cols.append("data_type")
+    cols += [F.col("rows").cast("long").alias("rows"),
+             F.coalesce(F.col("null_count"), F.col("rows")).cast("long").alias("null_count")]
+    if approx:
+        cols.append(F.coalesce(F.col("distinct"), F.lit(0)).cast("double").alias("approx_distinct"))
+        return joined.select(*cols)
+    if blanks:
+        cols.append(F.when(F.col("text"), F.coalesce(F.col("blank_count"), F.lit(0)))
+                    .cast("long").alias("blank_count"))
+    whole = F.col("data_type").isin("tinyint", "smallint", "int", "bigint")
+    low = (F.when(F.col("numeric") & whole, F.col("min_n").cast("long").cast("string"))
+           .when(F.col("numeric"), F.col("min_n").cast("string"))
+           .otherwise(F.col("min_s")))
+    high = (F.when(F.col("numeric") & whole, F.col("max_n").cast("long").cast("string"))
+            .when(F.col("numeric"), F.col("max_n").cast("string"))
+            .otherwise(F.col("max_s")))
+    stamp = F.col("data_type").isin("timestamp", "timestamp_ntz")
+    cols += [F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct_count"),
+             F.when(stamp, F.substring(low, 1, 19)).otherwise(low).alias("min_value"),
+             F.when(stamp, F.substring(high, 1, 19)).otherwise(high).alias("max_value")]
+    if descriptions is not None:
+        cols.append("description")
+    return joined.select(*cols)

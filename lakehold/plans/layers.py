@@ -34,6 +34,28 @@ def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+class _LazySilver(dict):
+    """Silver DataFrames built from bronze only when a job asks for them."""
+
+    def __init__(self, bronze: dict[str, DataFrame]):
+        super().__init__()
+        self._bronze = bronze
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = _SILVER_STEPS[name](self._bronze[name])
+        self[name] = df
+        return df
+
+    def __iter__(self):
+        return iter(_SILVER_STEPS)
+
+    def keys(self):
+        return _SILVER_STEPS.keys()
+
+    def items(self):
+        return [(name, self[name]) for name in _SILVER_STEPS]
+
+
 class Layers:
     """Bronze, silver and gold DataFrames of one warehouse."""
 
@@ -54,8 +76,9 @@ class Layers:
 
     @property
     def silver(self) -> dict[str, DataFrame]:
+        """Silver tables by name, each derived from its bronze table on first use."""
         if self._silver is None:
-            self._silver = {name: step(self.bronze[name]) for name, step in _SILVER_STEPS.items()}
+            self._silver = _LazySilver(self.bronze)
         return self._silver
 
     def _gold_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -289,3 +289,82 @@ SELECT order_number, sls_cust_id, sls_prd_key, order_date, sales_amount,
        CASE WHEN customer_key = -1 AND product_key = -1 THEN 'both'
             WHEN customer_key = -1 THEN 'customer' ELSE 'product' END AS missing
 FROM fact_sales_keyed WHERE customer_key = -1 OR product_key = -1""")
+
+# DuckDB type names as Spark SQL names, for the profiles' data_type column.
+_SPARK_TYPE = ("CASE any_value(typeof({c})) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+               "WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' "
+               "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double' END")
+
+
+def _text_of(c: str, kind: str) -> str:
+    if kind == "date":
+        return f"strftime({c}, '%Y-%m-%d')"
+    if kind == "timestamp":
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({c} AS VARCHAR)"
+
+
+def profile_sql(table: str, columns: list[tuple[str, str]], blanks: bool = False,
+                descriptions: dict[str, str] | None = None) -> str:
+    """Reference profile of ``table``: one SELECT per column, in column order.
+
+    ``columns`` pairs each column with ``number``, ``text``, ``date`` or
+    ``timestamp``.
+    """
+    parts = []
+    for i, (c, kind) in enumerate(columns):
+        blank = ""
+        if blanks:
+            blank = (f", CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {_clean(c)} IS NULL) AS BIGINT)"
+                     if kind == "text" else ", CAST(NULL AS BIGINT)") + " AS blank_count"
+        desc = ""
+        if descriptions is not None:
+            text = (descriptions.get(c) or "").replace("'", "''")
+            desc = f", '{text}' AS description"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, {i + 1} AS ordinal, "
+            f"{_SPARK_TYPE.format(c=c)} AS data_type, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS null_count{blank}, "
+            f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, "
+            f"{_text_of(f'min({c})', kind)} AS min_value, {_text_of(f'max({c})', kind)} AS max_value"
+            f"{desc} FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_BRONZE_COLUMNS = {
+    "crm_cust_info": [("cst_id", "number"), ("cst_key", "text"), ("cst_firstname", "text"),
+                      ("cst_lastname", "text"), ("cst_marital_status", "text"),
+                      ("cst_gndr", "text"), ("cst_create_date", "date")],
+    "crm_prd_info": [("prd_id", "number"), ("prd_key", "text"), ("prd_nm", "text"),
+                     ("prd_cost", "number"), ("prd_line", "text"),
+                     ("prd_start_dt", "timestamp"), ("prd_end_dt", "timestamp")],
+    "crm_sales_details": [("sls_ord_num", "text"), ("sls_prd_key", "text"),
+                          ("sls_cust_id", "number"), ("sls_order_dt", "number"),
+                          ("sls_ship_dt", "number"), ("sls_due_dt", "number"),
+                          ("sls_sales", "number"), ("sls_quantity", "number"),
+                          ("sls_price", "number")],
+    "erp_cust_az12": [("cid", "text"), ("bdate", "date"), ("gen", "text")],
+    "erp_loc_a101": [("cid", "text"), ("cntry", "text")],
+    "erp_px_cat_g1v2": [("id", "text"), ("cat", "text"), ("subcat", "text"),
+                        ("maintenance", "text")],
+}
+
+_GOLD_COLUMNS = {
+    "dim_customer": [("customer_key", "number"), ("customer_number", "text"),
+                     ("first_name", "text"), ("last_name", "text"), ("country", "text"),
+                     ("marital_status", "text"), ("gender", "text"), ("birthdate", "date"),
+                     ("create_date", "date")],
+    "dim_product": [("product_key", "number"), ("product_number", "text"),
+                    ("product_name", "text"), ("category_id", "text"), ("category", "text"),
+                    ("subcategory", "text"), ("maintenance", "text"), ("product_line", "text"),
+                    ("cost", "number"), ("start_date", "timestamp")],
+    "fact_sales": [("order_number", "text"), ("product_key", "number"),
+                   ("customer_key", "number"), ("order_date", "date"), ("ship_date", "date"),
+                   ("due_date", "date"), ("sales_amount", "number"), ("quantity", "number"),
+                   ("price", "number")],
+}
+
+BRONZE_PROFILE_SQL = "\nUNION ALL\n".join(
+    profile_sql(t, cols, blanks=True) for t, cols in _BRONZE_COLUMNS.items())
+GOLD_PROFILE_SQL = over_star("\nUNION ALL\n".join(
+    profile_sql(t, cols, descriptions=GOLD_DESCRIPTIONS[t]) for t, cols in _GOLD_COLUMNS.items()))

@@ -48,6 +48,8 @@ PAIRS = {
     "customer_source_coverage": (Q.customer_source_coverage, Q.CUSTOMER_SOURCE_COVERAGE_SQL),
     "integrity_report": (Q.integrity_report, Q.INTEGRITY_REPORT_SQL),
     "orphan_sales_lines": (Q.orphan_sales_lines, Q.ORPHAN_SALES_LINES_SQL),
+    "data_dictionary": (Q.data_dictionary, Q.GOLD_PROFILE_SQL),
+    "bronze_data_dictionary": (Q.bronze_data_dictionary, Q.BRONZE_PROFILE_SQL),
     "key_metrics": (R.key_metrics, R.KEY_METRICS_SQL),
     "key_metrics_rollup": (R.key_metrics_rollup, R.KEY_METRICS_ROLLUP_SQL),
     "customer_report": (R.customer_report, R.CUSTOMER_REPORT_SQL),
