@@ -7,9 +7,12 @@ one-row commit record is appended to the warehouse's commit log after the
 write succeeded. Readers resolve a table through the log, so a stopped job
 leaves nothing visible and a rerun needs no cleanup.
 
-The commit log is itself a Parquet table; appending one small file is the
-commit. Old versions are kept (they are the table's history); removing them
-is an operational choice left to the owner of the storage.
+The commit log is a Parquet table per warehouse table; appending one small
+file is the commit, and a reader lists only that table's log. A store also
+remembers the commits it made itself, so a job that writes a table and reads
+it back does not look it up again. Old versions are kept (they are the
+table's history); removing them is an operational choice left to the owner
+of the storage. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -43,10 +46,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: dict[tuple[str, str], dict] = {}
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def log_path(self, layer: str, name: str) -> str:
+        return f"{self.root}/_commits/{layer}/{name}"
 
     def new_version_path(self, layer: str, name: str) -> tuple[str, str]:
         version = _new_version()
@@ -55,10 +58,11 @@ class TableStore:
     def commit(self, layer: str, name: str, version: str, path: str | None, rows: int,
                schema: T.StructType) -> None:
         """Make ``path`` the current contents of ``layer.name``; ``None`` means empty."""
-        record = [(layer, name, version, path, int(rows), schema.json(),
-                   dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.log_path))
+        record = (layer, name, version, path, int(rows), schema.json(),
+                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        (self.spark.createDataFrame([record], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.log_path(layer, name)))
+        self._committed[(layer, name)] = dict(zip(COMMIT_SCHEMA.fieldNames(), record))
 
     def write(self, layer: str, name: str, df: DataFrame) -> int:
         """Write ``df`` as the new contents of ``layer.name``; returns its row count."""
@@ -74,14 +78,19 @@ class TableStore:
         self.commit(layer, name, _new_version(), None, 0, schema)
 
     def _current(self, layer: str, name: str):
+        if (layer, name) in self._committed:
+            return self._committed[(layer, name)]
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path(layer, name))
         except Exception:
             return None
-        latest = (log.where((F.col("layer") == layer) & (F.col("table_name") == name))
-                  .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-                  .limit(1).collect())
-        return latest[0] if latest else None
+        latest = log.agg(F.max(F.struct("committed_at", "version", "path", "rows",
+                                         "schema_json")).alias("c")).first()["c"]
+        if latest is None:
+            return None
+        current = latest.asDict()
+        self._committed[(layer, name)] = current
+        return current
 
     def exists(self, layer: str, name: str) -> bool:
         return self._current(layer, name) is not None

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import duckdb
 import pytest
@@ -73,6 +74,9 @@ def assert_same(df, con, sql: str) -> None:
     cols, expected = sql_rows(con, sql)
     assert df.columns == cols
     got = rows_of(df)
-    missing = [r for r in expected if r not in got][:5]
-    extra = [r for r in got if r not in expected][:5]
-    assert got == expected, f"missing {missing} extra {extra}"
+    if got != expected:
+        have, want = Counter(got), Counter(expected)
+        missing = sorted((want - have).elements(), key=_key)[:5]
+        extra = sorted((have - want).elements(), key=_key)[:5]
+        raise AssertionError(f"{len(got)} rows, expected {len(expected)}; "
+                             f"missing {missing} extra {extra}")

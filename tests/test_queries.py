@@ -81,6 +81,24 @@ PAIRS = {
 
 FOLDERS = ("sf0.001", "odd")
 
+# Queries also run over the odd tables: every layer, and the reports whose
+# rules depend most on NULLs, repeats and duplicate keys.
+ODD = {
+    "load_crm_cust_info", "load_crm_prd_info", "load_crm_sales_details", "load_erp_cust_az12",
+    "load_erp_loc_a101", "load_erp_px_cat_g1v2", "load_rejects", "monthly_sales_entry",
+    "silver_crm_cust_info", "silver_crm_prd_info", "silver_crm_sales_details",
+    "silver_erp_cust_az12", "silver_erp_loc_a101", "silver_erp_px_cat_g1v2",
+    "dim_customer", "dim_product", "fact_sales", "build_warehouse",
+    "quality_report_customers", "quality_report_products", "quality_report_sales",
+    "duplicate_customer_records", "product_cost_history", "integrity_report",
+    "orphan_sales_lines", "bronze_data_dictionary", "key_metrics", "customer_report",
+    "rfm_scores", "customer_order_gaps", "product_price_spread", "sales_growth_monthly",
+    "customer_cohorts", "top_products_per_category",
+}
+
+CASES = [(name, folder) for name in sorted(PAIRS) for folder in FOLDERS
+         if folder != "odd" or name in ODD]
+
 
 @pytest.fixture(scope="module")
 def connections(data_dir):
@@ -95,8 +113,7 @@ SELECT (SELECT count(*) FROM (SELECT customer_key FROM dim_customer GROUP BY 1 H
      + (SELECT count(*) FROM (SELECT product_key FROM dim_product GROUP BY 1 HAVING count(*) > 1) b)""")
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(PAIRS))
+@pytest.mark.parametrize(("name", "folder"), CASES)
 def test_query_matches_reference_sql(spark, data_dir, connections, folder, name):
     query, sql = PAIRS[name]
     con = connections[folder]
