@@ -29,6 +29,7 @@ from lakehold.functions.text import (
     label,
 )
 from lakehold.operators.cleanse import reconcile_measures
+from lakehold.operators.sketches import approx_distinct_by
 from lakehold.operators.star import UNKNOWN_KEY
 
 
@@ -282,9 +283,11 @@ def customer_source_coverage(customers: DataFrame, demographics: DataFrame,
                        F.coalesce("_l", F.lit(False)).alias("in_location"))
               .agg(F.count(F.lit(1)).alias("customers")))
     keys = c.where(F.col("_key").isNotNull()).distinct()
-    erp_only_a = a.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("erp_only_demographics"))
-    erp_only_l = l_.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("erp_only_locations"))
-    return combos.crossJoin(erp_only_a).crossJoin(erp_only_l)
+    # The two ERP-only counts are single numbers repeated on every row.
+    erp_only_a = a.join(keys, "_key", "left_anti").count()
+    erp_only_l = l_.join(keys, "_key", "left_anti").count()
+    return combos.select("*", F.lit(erp_only_a).cast("long").alias("erp_only_demographics"),
+                         F.lit(erp_only_l).cast("long").alias("erp_only_locations"))
 
 
 def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame,
@@ -292,32 +295,30 @@ def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame,
     """Referential checks over the star, one row per check."""
     used_c = fact.select("customer_key").distinct()
     used_p = fact.select("product_key").distinct()
-    f = fact.agg(F.count_if(F.col("customer_key") == UNKNOWN_KEY).alias("lines_unknown_customer"),
-                 F.count_if(F.col("product_key") == UNKNOWN_KEY).alias("lines_unknown_product"))
-    dup_c = (customers.groupBy("customer_key").count().where(F.col("count") > 1)
-             .agg(F.count(F.lit(1)).alias("duplicate_customer_keys")))
-    dup_p = (products.groupBy("product_key").count().where(F.col("count") > 1)
-             .agg(F.count(F.lit(1)).alias("duplicate_product_keys")))
     real_c = customers.where(F.col("customer_key") != UNKNOWN_KEY)
     real_p = products.where(F.col("product_key") != UNKNOWN_KEY)
-    idle_c = (real_c.join(used_c, "customer_key", "left_anti")
-              .agg(F.count(F.lit(1)).alias("customers_without_sales")))
-    idle_p = (real_p.join(used_p, "product_key", "left_anti")
-              .agg(F.count(F.lit(1)).alias("products_without_sales")))
-    no_cat = real_p.agg(F.count_if(F.col("category") == UNKNOWN).alias("products_without_category"))
     demo_keys = demographics.select(F.col("cid").alias("_key")).distinct()
-    no_demo = (real_c.join(demo_keys, F.upper(F.col("customer_number")) == F.col("_key"), "left_anti")
-               .agg(F.count(F.lit(1)).alias("customers_without_demographics")))
-    no_loc = real_c.agg(F.count_if(F.col("country") == UNKNOWN).alias("customers_without_location"))
-    wide = (f.crossJoin(dup_c).crossJoin(dup_p).crossJoin(idle_c).crossJoin(idle_p)
-            .crossJoin(no_cat).crossJoin(no_demo).crossJoin(no_loc))
-    names = ["lines_unknown_customer", "lines_unknown_product", "duplicate_customer_keys",
-             "duplicate_product_keys", "customers_without_sales", "products_without_sales",
-             "products_without_category", "customers_without_demographics",
-             "customers_without_location"]
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("value"))
-        for n in names])).alias("_c")).select("_c.check_name", "_c.value")
+    checks = [
+        ("lines_unknown_customer", fact.where(F.col("customer_key") == UNKNOWN_KEY)),
+        ("lines_unknown_product", fact.where(F.col("product_key") == UNKNOWN_KEY)),
+        ("duplicate_customer_keys",
+         customers.groupBy("customer_key").count().where(F.col("count") > 1)),
+        ("duplicate_product_keys",
+         products.groupBy("product_key").count().where(F.col("count") > 1)),
+        ("customers_without_sales", real_c.join(used_c, "customer_key", "left_anti")),
+        ("products_without_sales", real_p.join(used_p, "product_key", "left_anti")),
+        ("products_without_category", real_p.where(F.col("category") == UNKNOWN)),
+        ("customers_without_demographics",
+         real_c.join(demo_keys, F.upper(F.col("customer_number")) == F.col("_key"), "left_anti")),
+        ("customers_without_location", real_c.where(F.col("country") == UNKNOWN)),
+    ]
+    # One single-row count per check, stacked: nine rows.
+    out = None
+    for name, rows in checks:
+        part = rows.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
+            F.lit(name).alias("check_name"), "value")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def orphan_sales_lines(fact_with_keys: DataFrame) -> DataFrame:
@@ -359,7 +360,9 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
     the shuffle to one narrow row per distinct value, instead of expanding
     every row once per column as several ``count(DISTINCT)`` in one
     aggregate would. ``approx`` replaces the exact distinct count by a
-    HyperLogLog++ sketch with relative standard deviation ``rsd`` and skips
+    HyperLogLog++ estimate (relative standard deviation ``rsd``, exact for
+    columns with few values; see
+    :func:`~lakehold.operators.sketches.approx_distinct_by`) and skips
     minimum and maximum.
     """
     fields = list(df.schema)
@@ -370,14 +373,15 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
                   else F.lit(None).cast("double")).alias("n"))
         for i, f in enumerate(fields)])).alias("p")
     long = df.select(pairs).select("p.i", "p.s", "p.n")
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
     if approx:
-        per = long.groupBy("i").agg(
-            F.count_if(F.col("s").isNull()).alias("null_count"),
-            F.approx_count_distinct("s", rsd).alias("distinct"))
+        counts = long.groupBy("i").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("s").isNull()).alias("null_count"))
+        per = counts.join(approx_distinct_by(long, "i", "s", rsd, name="distinct"), "i", "left")
     else:
         values = long.groupBy("i", "s", "n").agg(F.count(F.lit(1)).alias("c"))
         per = values.groupBy("i").agg(
+            F.sum("c").alias("rows"),
             F.sum(F.when(F.col("s").isNull(), F.col("c")).otherwise(0)).alias("null_count"),
             F.count("s").alias("distinct"),
             F.sum(F.when(F.col("s").isNotNull() & clean(F.col("s")).isNull(), F.col("c"))
@@ -390,7 +394,9 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
          for i, f in enumerate(fields)],
         "i int, column_name string, data_type string, numeric boolean, text boolean, "
         "description string")
-    joined = meta.join(per, "i", "left").crossJoin(rows)
+    # Every column sees every row, so any column's pair count is the row count.
+    joined = meta.join(per, "i", "left").withColumn(
+        "rows", F.coalesce(F.max("rows").over(Window.partitionBy(F.lit(0))), F.lit(0)))
     cols = [F.lit(name).alias("table_name"), "column_name"]
     if not approx:
         cols.append((F.col("i") + 1).cast("int").alias("ordinal"))

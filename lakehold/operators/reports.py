@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakehold.functions.dates import AS_OF, completed_years, month_start
 from lakehold.functions.text import UNKNOWN
 from lakehold.operators.ranking import global_position
+from lakehold.operators.sketches import approx_distinct_by
 from lakehold.operators.star import UNKNOWN_KEY
 
 def _known_customer() -> Column:
@@ -182,13 +183,14 @@ def top_products_per_category(report: DataFrame, n: int = 3) -> DataFrame:
 
 def top_customers(report: DataFrame, fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest sales and their share of all sales."""
-    total = fact.agg(_sum_long("sales_amount").alias("_all"))
+    # All sales, unknown customers included: one number, aggregated in parallel.
+    total = fact.agg(_sum_long("sales_amount")).first()[0]
     top = report.orderBy(F.col("total_sales").desc(), F.col("customer_key")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total_sales").desc(), F.col("customer_key"))).cast("int"))
-    return ranked.crossJoin(total).select(
+    return ranked.select(
         "rank", "customer_key", "customer_number", "country", "orders", "total_sales",
-        _share(F.col("total_sales"), F.col("_all")).alias("share"),
+        _share(F.col("total_sales"), F.lit(total).cast("long")).alias("share"),
     ).orderBy("rank")
 
 
@@ -259,10 +261,10 @@ def sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_distinct(_known_customer()).alias("customers"),
         F.count_distinct("order_number").alias("orders"),
         _sum_long("sales_amount").alias("total_sales"))
-    total = fact.agg(_sum_long("sales_amount").alias("_all"))
-    return per.crossJoin(total).select(
-        "country", "customers", "orders", "total_sales",
-        _share(F.col("total_sales"), F.col("_all")).alias("share"))
+    # One row per country: the grand total is a window over that small table.
+    everything = F.sum("total_sales").over(Window.partitionBy(F.lit(0)))
+    return per.select("country", "customers", "orders", "total_sales",
+                      _share(F.col("total_sales"), everything).alias("share"))
 
 
 def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -475,12 +477,16 @@ def product_price_spread(fact: DataFrame) -> DataFrame:
 def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Lines and an approximate distinct customer count per order month.
 
-    The sketch's relative standard deviation is ``rsd``; at 0.01 a 5% error
-    is five standard deviations away.
+    A HyperLogLog++ sketch per month (fixed size, merged across tasks, no
+    shuffle of customer keys), made exact for months with few customers;
+    see :func:`~lakehold.operators.sketches.approx_distinct_by`.
     """
-    return fact.groupBy(month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(_known_customer(), rsd).cast("double").alias("approx_customers"))
+    months = fact.select(month_start("order_date").alias("month"),
+                         _known_customer().alias("customer"))
+    lines = months.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
+    customers = approx_distinct_by(months, "month", "customer", rsd, name="approx_customers")
+    return lines.join(customers, lines["month"].eqNullSafe(customers["month"]), "left").select(
+        lines["month"], "lines", "approx_customers")
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
