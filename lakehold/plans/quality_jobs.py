@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakehold.operators import quality as Q
 from lakehold.plans.layers import Layers
+from lakehold.functions.text import (
+    COUNTRY_LABELS,
+    GENDER_LABELS,
+    MARITAL_LABELS,
+    PRODUCT_LINE_LABELS,
+)
 from lakehold.plans.star_sql import EDGE_SPACE, over_silver, over_star, silver_sales_sql
+from lakehold.plans.star_sql import label_sql as _label_sql
 
 # What each gold column holds, for the data dictionary.
 GOLD_DESCRIPTIONS = {
@@ -368,3 +375,51 @@ BRONZE_PROFILE_SQL = "\nUNION ALL\n".join(
     profile_sql(t, cols, blanks=True) for t, cols in _BRONZE_COLUMNS.items())
 GOLD_PROFILE_SQL = over_star("\nUNION ALL\n".join(
     profile_sql(t, cols, descriptions=GOLD_DESCRIPTIONS[t]) for t, cols in _GOLD_COLUMNS.items()))
+
+_COUNTRY = (f"coalesce({_label_sql('{c}', COUNTRY_LABELS, None)}, {_clean('{c}')}, 'Unknown')")
+_LABELS = {
+    "cst_marital_status": _label_sql("{c}", MARITAL_LABELS),
+    "cst_gndr": _label_sql("{c}", GENDER_LABELS),
+    "prd_line": _label_sql("{c}", PRODUCT_LINE_LABELS),
+    "gen": _label_sql("{c}", GENDER_LABELS),
+    "cntry": _COUNTRY,
+}
+
+CODE_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS column_name, {c} AS raw_value, {_LABELS[c].replace('{c}', c)} AS label, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM {t} GROUP BY {c}"
+    for t, c in (("crm_cust_info", "cst_marital_status"), ("crm_cust_info", "cst_gndr"),
+                 ("crm_prd_info", "prd_line"), ("erp_cust_az12", "gen"),
+                 ("erp_loc_a101", "cntry")))
+
+_KNOWN_COUNTRIES = ", ".join(f"'{v}'" for v in dict.fromkeys(COUNTRY_LABELS.values()))
+_DEMO_KEY = f"regexp_replace(upper({_clean('cid')}), '^X', '')"
+_LOC_KEY = f"replace(upper({_clean('cid')}), '-', '')"
+
+QUALITY_ERP_SQL = f"""
+SELECT 'erp_cust_az12' AS table_name, * FROM ({_rules('d', {
+    'future_birthdate': "bdate > DATE '2026-01-01'",
+    'null_birthdate': 'bdate IS NULL',
+    'prefixed_key': f"upper({_clean('cid')}) LIKE 'X%'",
+    'bad_gender': f"{_LABELS['gen'].replace('{c}', 'gen')} NOT IN ('Female', 'Male')",
+    'duplicate_key': 'key_rows > 1',
+})}) a
+UNION ALL
+SELECT 'erp_loc_a101', * FROM ({_rules('l', {
+    'dashed_key': "cid LIKE '%-%'",
+    'unknown_country': f"{_COUNTRY.replace('{c}', 'cntry')} NOT IN ({_KNOWN_COUNTRIES})",
+    'duplicate_key': 'key_rows > 1',
+})}) b
+UNION ALL
+SELECT 'erp_px_cat_g1v2', * FROM ({_rules('x', {
+    'duplicate_id': 'key_rows > 1',
+    'padded_text': ' OR '.join(_pad(c) for c in ('id', 'cat', 'subcat', 'maintenance')),
+})}) c"""
+QUALITY_ERP_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN {_DEMO_KEY} IS NOT NULL
+                     THEN count(*) OVER (PARTITION BY {_DEMO_KEY}) END AS key_rows FROM erp_cust_az12),
+l AS (SELECT *, CASE WHEN {_LOC_KEY} IS NOT NULL
+                THEN count(*) OVER (PARTITION BY {_LOC_KEY}) END AS key_rows FROM erp_loc_a101),
+x AS (SELECT *, CASE WHEN {_clean('id')} IS NOT NULL
+                THEN count(*) OVER (PARTITION BY {_clean('id')}) END AS key_rows FROM erp_px_cat_g1v2)
+{QUALITY_ERP_SQL}"""

@@ -31,6 +31,11 @@ def _label(x: str, mapping: dict, default: str | None = "'Unknown'") -> str:
     return f"CASE {_code(x)} {whens}{tail} END"
 
 
+def label_sql(x: str, mapping: dict, default: str | None = "'Unknown'") -> str:
+    """SQL mapping a code column to its label, as the silver step does."""
+    return _label(x, mapping, default)
+
+
 def _date(x: str) -> str:
     return (f"CASE WHEN {x} BETWEEN 10000000 AND 99999999 "
             f"THEN CAST(try_strptime(CAST({x} AS VARCHAR), '%Y%m%d') AS DATE) END")

@@ -43,6 +43,8 @@ PAIRS = {
     "quality_report_products": (Q.quality_report_products, Q.QUALITY_PRODUCTS_SQL),
     "quality_report_sales": (Q.quality_report_sales, Q.QUALITY_SALES_SQL),
     "measure_repair_summary": (Q.measure_repair_summary, Q.MEASURE_REPAIR_SUMMARY_SQL),
+    "quality_report_erp": (Q.quality_report_erp, Q.QUALITY_ERP_SQL),
+    "code_value_profile": (Q.code_value_profile, Q.CODE_VALUE_PROFILE_SQL),
     "duplicate_customer_records": (Q.duplicate_customer_records, Q.DUPLICATE_CUSTOMER_RECORDS_SQL),
     "product_cost_history": (Q.product_cost_history, Q.PRODUCT_COST_HISTORY_SQL),
     "customer_source_coverage": (Q.customer_source_coverage, Q.CUSTOMER_SOURCE_COVERAGE_SQL),
@@ -90,6 +92,7 @@ ODD = {
     "silver_erp_cust_az12", "silver_erp_loc_a101", "silver_erp_px_cat_g1v2",
     "dim_customer", "dim_product", "fact_sales", "build_warehouse",
     "quality_report_customers", "quality_report_products", "quality_report_sales",
+    "quality_report_erp", "code_value_profile",
     "duplicate_customer_records", "product_cost_history", "integrity_report",
     "orphan_sales_lines", "bronze_data_dictionary", "key_metrics", "customer_report",
     "rfm_scores", "customer_order_gaps", "product_price_spread", "sales_growth_monthly",
