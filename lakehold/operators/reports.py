@@ -283,6 +283,28 @@ def sales_by_category_year(fact: DataFrame, products: DataFrame) -> DataFrame:
         _share(F.col("total_sales"), F.col("_year_sales")).alias("year_share"))
 
 
+def sales_by_subcategory(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and subcategory: lines, orders, products sold, sales, units, margin, share.
+
+    Margin is sales minus quantity x current cost over lines where all three
+    are known (NULL when none are); ``category_share`` is the subcategory's
+    part of its category's sales. Unknown products fall under Unknown.
+    """
+    lines = _with_dims(fact, None, products, product_cols=["category", "subcategory", "cost"])
+    line_margin = F.col("sales_amount") - F.col("quantity").cast("long") * F.col("cost").cast("long")
+    per = lines.groupBy(F.coalesce("category", F.lit(UNKNOWN)).alias("category"),
+                        F.coalesce("subcategory", F.lit(UNKNOWN)).alias("subcategory")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct(_known_product()).alias("products_sold"),
+        _sum_long("sales_amount").alias("total_sales"),
+        _sum_long("quantity").alias("total_quantity"),
+        F.sum(line_margin).cast("long").alias("margin"))
+    # One row per subcategory: the category total is a window over that small table.
+    category_sales = F.sum("total_sales").over(Window.partitionBy("category"))
+    return per.withColumn("category_share", _share(F.col("total_sales"), category_sales))
+
+
 def age_band(age: Column) -> Column:
     return (F.when(age.isNull(), UNKNOWN).when(age < 25, "<25").when(age < 35, "25-34")
             .when(age < 45, "35-44").when(age < 55, "45-54").when(age < 65, "55-64")

@@ -121,6 +121,12 @@ def sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_by_product_line(s.fact_sales, s.dim_product)
 
 
+def sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units, margin and category share per category and subcategory."""
+    s = _star(spark, folder)
+    return R.sales_by_subcategory(s.fact_sales, s.dim_product)
+
+
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of first-order-month cohorts."""
     return R.customer_cohorts(_star(spark, folder).fact_sales)
@@ -427,3 +433,13 @@ FROM (SELECT *, arg_max(price, n * 10000000000 + price) OVER (PARTITION BY produ
       FROM (SELECT product_key, price, count(*) AS n FROM fact_sales
             WHERE product_key <> -1 AND price IS NOT NULL GROUP BY 1, 2) a) b
 GROUP BY product_key""")
+
+SALES_BY_SUBCATEGORY_SQL = over_star(f"""
+SELECT category, subcategory, lines, orders, products_sold, total_sales, total_quantity, margin,
+       total_sales / nullif(sum(total_sales) OVER (PARTITION BY category), 0) AS category_share
+FROM (SELECT coalesce(category, 'Unknown') AS category, coalesce(subcategory, 'Unknown') AS subcategory,
+             CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_number) AS BIGINT) AS orders,
+             CAST(count(DISTINCT {_KNOWN_P}) AS BIGINT) AS products_sold,
+             CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+             CAST(sum(sales_amount - CAST(quantity AS BIGINT) * cost) AS BIGINT) AS margin
+      FROM fact_sales JOIN dim_product USING (product_key) GROUP BY 1, 2) x""")

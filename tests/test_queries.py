@@ -70,6 +70,7 @@ PAIRS = {
     "sales_by_age_band": (R.sales_by_age_band, R.SALES_BY_AGE_BAND_SQL),
     "sales_by_customer_profile": (R.sales_by_customer_profile, R.SALES_BY_CUSTOMER_PROFILE_SQL),
     "sales_by_product_line": (R.sales_by_product_line, R.SALES_BY_PRODUCT_LINE_SQL),
+    "sales_by_subcategory": (R.sales_by_subcategory, R.SALES_BY_SUBCATEGORY_SQL),
     "customer_cohorts": (R.customer_cohorts, R.CUSTOMER_COHORTS_SQL),
     "repeat_purchase_rate": (R.repeat_purchase_rate, R.REPEAT_PURCHASE_RATE_SQL),
     "shipping_delays_monthly": (R.shipping_delays_monthly, R.SHIPPING_DELAYS_MONTHLY_SQL),
