@@ -27,6 +27,42 @@ from lakehold.functions.text import (
 from lakehold.operators.ranking import Order, pick_first, sortable
 
 
+def clean_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Strip surrounding white space from text columns (all of them by default); blank is NULL."""
+    cols = set(cols if cols is not None else
+               [f.name for f in df.schema if f.dataType.simpleString() == "string"])
+    return df.select(*[clean(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def standardize_codes(df: DataFrame, col: str, mapping: dict[str, str],
+                      default: str | None = "Unknown") -> DataFrame:
+    """Replace a code column by its label: cleaned, upper-cased code looked up in ``mapping``."""
+    return df.withColumn(col, label(col, mapping, default))
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order_by: str, kind: str = "date") -> DataFrame:
+    """One row per key: the greatest ``order_by`` (NULL oldest), ties broken by every column.
+
+    Rows with a NULL key are dropped. ``kind`` is the type of ``order_by``:
+    ``date``, ``timestamp_ntz`` or a number (any other value).
+    """
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return pick_first(present, keys, [Order(sortable(order_by, kind), descending=True)])
+
+
+def decode_int_dates(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Turn ``yyyymmdd`` integer columns into dates; invalid values become NULL."""
+    return df.select(*[decode_int_date(c).alias(c) if c in cols else F.col(c)
+                       for c in df.columns])
+
+
+def normalize_key(df: DataFrame, col: str, pattern: str, replacement: str = "") -> DataFrame:
+    """Rewrite a key: cleaned, upper-cased, then ``pattern`` replaced (a Java regex)."""
+    return df.withColumn(col, F.regexp_replace(code(col), pattern, replacement))
+
+
 def _lower_cols(df: DataFrame) -> DataFrame:
     """Bronze ERP columns are upper-case in the source layout; silver uses lower case."""
     return df.toDF(*[c.lower() for c in df.columns])

@@ -169,6 +169,30 @@ def _stage_and_commit(store: TableStore, lines: DataFrame, feed: Feed, max_error
     return loaded, rejected
 
 
+def define_tables(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Make every feed's bronze table exist, empty, with its declared columns."""
+    for feed in feeds:
+        store.write_empty(BRONZE, feed.table, feed.schema)
+
+
+def truncate(store: TableStore, feed: Feed) -> None:
+    """Remove all rows of the feed's bronze table and keep its columns."""
+    store.write_empty(BRONZE, feed.table, feed.schema)
+
+
+def bulk_append(store: TableStore, lines: DataFrame, feed: Feed,
+                text_limit: int = TEXT_LIMIT) -> int:
+    """Append the feed's loadable lines to its bronze table, repeats kept; returns the count.
+
+    Unlike :func:`full_refresh` this keeps the rows already loaded (loading
+    the same file twice doubles them) and applies no error limit.
+    """
+    classified = classify_lines(lines, feed, text_limit)
+    return store.append_rows(BRONZE, feed.table,
+                             classified.where(F.col("reason").isNull())
+                             .select(*feed.column_names))
+
+
 def load_bronze(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEEDS,
                 raise_on_error: bool = False, max_errors: int = MAX_ERRORS) -> str:
     """Refresh every feed in order, stopping at the first failure; returns the run id.
@@ -206,6 +230,19 @@ def audit_rows(store: TableStore, run_id: str) -> DataFrame:
             .select(*AUDIT_COLUMNS).orderBy("seq"))
 
 
+def load_failures(store: TableStore, run_id: str) -> DataFrame:
+    """The failed feeds of one batch run with the failure's condition, state and message."""
+    audit = store.read_log(AUDIT_LOG, AUDIT_SCHEMA)
+    return (audit.where((F.col("run_id") == run_id) & (F.col("status") == "failed"))
+            .select("seq", "table_name", "rows_rejected", "error_condition", "error_state",
+                    "error_message"))
+
+
+def batch_timings(store: TableStore, run_id: str) -> DataFrame:
+    """Start, end and whole-second duration of one batch run."""
+    return store.read_log(BATCH_LOG, BATCH_SCHEMA).where(F.col("run_id") == run_id)
+
+
 def quarantine_rejects(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEEDS,
                        name: str = "landing_rejects") -> DataFrame:
     """Write every unloadable line of every file to the quarantine; return it."""

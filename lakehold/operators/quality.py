@@ -99,6 +99,17 @@ def _bag_rules(df: DataFrame, rules: Mapping[str, Column], key_rule: tuple[str,
         F.col("_r.rule").alias("rule"), "rows_checked", F.col("_r.violations").alias("violations"))
 
 
+def quality_report(df: DataFrame, rules: Mapping[str, Column],
+                   duplicate_key: tuple[str, Column] | None = None) -> DataFrame:
+    """One row per rule (``rule``, ``rows_checked``, ``violations``) over a bag of rows.
+
+    ``rules`` maps a rule name to the condition a violating row meets;
+    ``duplicate_key`` adds a rule counting rows whose non-NULL key repeats.
+    ``repeated_row`` (rows minus distinct rows) is always included.
+    """
+    return _bag_rules(df, rules, duplicate_key)
+
+
 def _key_counts_weighted(copies: DataFrame, key: Column) -> DataFrame:
     counts = (copies.where(key.isNotNull()).groupBy(key.alias("_k"))
               .agg(F.sum("_copies").alias("_key_rows")))

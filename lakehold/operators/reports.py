@@ -204,6 +204,20 @@ def _trend(fact: DataFrame, period: Column, name: str) -> DataFrame:
     )
 
 
+def sales_trend(fact: DataFrame, grain: str = "month") -> DataFrame:
+    """Lines, orders, customers, sales and units per ``day``, ``month``, ``quarter`` or ``year``.
+
+    Undated lines form one period with a NULL start.
+    """
+    if grain == "day":
+        period = F.col("order_date")
+    elif grain in ("month", "quarter", "year"):
+        period = F.trunc("order_date", grain)
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
+    return _trend(fact, period, "period")
+
+
 def sales_trend_monthly(fact: DataFrame) -> DataFrame:
     """Lines, orders, customers, sales and units per order month (undated lines: NULL month)."""
     return _trend(fact, month_start("order_date"), "month")

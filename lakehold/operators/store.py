@@ -101,9 +101,36 @@ class TableStore:
         if current is None:
             raise LookupError(f"table {layer}.{name} has never been written under {self.root}")
         schema = T.StructType.fromJson(json.loads(current["schema_json"]))
-        if current["path"] is None:
+        paths = self._paths(current)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(current["path"])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    @staticmethod
+    def _paths(current) -> list[str]:
+        """Folders of a committed version: one, several (after appends) or none (empty)."""
+        path = current["path"]
+        if path is None:
+            return []
+        return json.loads(path) if path.startswith("[") else [path]
+
+    def append_rows(self, layer: str, name: str, df: DataFrame) -> int:
+        """Add ``df``'s rows to ``layer.name``, keeping its rows and any repeats.
+
+        The new rows go to a folder of their own; the new version lists the
+        previous folders plus that one, so nothing already written is copied.
+        """
+        current = self._current(layer, name)
+        version, path = self.new_version_path(layer, name)
+        observed = Observation(f"append_{layer}_{name}_{version}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        added = int(observed.get["rows"])
+        before = self._paths(current) if current is not None else []
+        total = (int(current["rows"]) if current is not None else 0) + added
+        schema = (T.StructType.fromJson(json.loads(current["schema_json"]))
+                  if current is not None else df.schema)
+        self.commit(layer, name, version, json.dumps(before + [path]), total, schema)
+        return added
 
     def rows(self, layer: str, name: str) -> int:
         current = self._current(layer, name)

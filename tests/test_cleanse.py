@@ -116,3 +116,25 @@ def test_product_end_dates_repaired(spark):
     assert got[1].prd_end_dt == ts(2021, 2, 28, 8, 30)
     assert (got[1].cat_id, got[1].prd_key, got[1].prd_line) == ("AB_CD", "P1", "Mainline")
     assert got[3].prd_end_dt is None and got[3].prd_key == "P2"
+
+
+def test_frame_helpers(spark):
+    from lakehold.operators.cleanse import (
+        clean_text,
+        decode_int_dates,
+        latest_per_key,
+        normalize_key,
+        standardize_codes,
+    )
+    df = spark.createDataFrame(
+        [(" XCU-1 ", " f ", 20240101, dt.date(2020, 1, 1)), ("xcu-1", "M", 0, dt.date(2021, 1, 1)),
+         (None, "m", 20231301, None)],
+        "cid string, gen string, d int, seen date")
+    out = normalize_key(clean_text(df), "cid", "^X|-")
+    out = decode_int_dates(standardize_codes(out, "gen", GENDER_LABELS), ["d"])
+    rows = out.collect()
+    assert [r.cid for r in rows] == ["CU1", "CU1", None]
+    assert [r.gen for r in rows] == ["Female", "Male", "Male"]
+    assert [r.d for r in rows] == [dt.date(2024, 1, 1), None, None]
+    latest = latest_per_key(out, ["cid"], "seen").collect()
+    assert [(r.cid, r.gen) for r in latest] == [("CU1", "Male")]

@@ -130,3 +130,24 @@ def test_six_feeds_on_delivery(spark, data_dir):
             assert r.rows_loaded + r.rows_rejected == per_file[feed.file_name]
         if r.status == "failed":
             assert r.rows_loaded == 0 and r.rows_rejected > 10
+
+
+def test_define_truncate_and_append(spark):
+    from lakehold.operators.load import bulk_append, define_tables, load_failures, truncate
+    store = _store(spark)
+    define_tables(store, (PROBE, OTHER))
+    assert store.read(BRONZE, "probe").count() == 0
+    assert store.read(BRONZE, "other").columns == ["k", "v"]
+    lines = _lines(spark, _file("probe.csv", ["1,a", "x,b", "2,c"]))
+    assert bulk_append(store, lines, PROBE) == 2
+    assert bulk_append(store, lines, PROBE) == 2
+    assert sorted(store.read(BRONZE, "probe").collect()) == [(1, "a"), (1, "a"), (2, "c"), (2, "c")]
+    full_refresh(store, lines, PROBE)
+    assert sorted(store.read(BRONZE, "probe").collect()) == [(1, "a"), (2, "c")]
+    truncate(store, PROBE)
+    assert store.read(BRONZE, "probe").count() == 0
+    bad = _lines(spark, _file("other.csv", ["k,x"] * 11))
+    run = load_bronze(store, bad, (OTHER,))
+    failures = load_failures(store, run).collect()
+    assert [(f.table_name, f.rows_rejected, f.error_condition) for f in failures] == [
+        ("other", 11, "TOO_MANY_REJECTED_LINES")]
