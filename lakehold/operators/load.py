@@ -14,7 +14,6 @@ Nothing here collects data rows to the driver: only counts come back.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -252,10 +251,3 @@ def quarantine_rejects(store: TableStore, lines: DataFrame, feeds: Sequence[Feed
                        F.col("outcome").alias("reason")))
     store.write(QUARANTINE, name, rejects)
     return store.read(QUARANTINE, name)
-
-
-def timed(fn, *args, **kwargs):
-    """Run ``fn`` and return its result with the elapsed wall-clock seconds."""
-    start = time.perf_counter()
-    result = fn(*args, **kwargs)
-    return result, time.perf_counter() - start

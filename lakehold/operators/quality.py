@@ -144,10 +144,6 @@ def quality_products(prd: DataFrame, categories: DataFrame) -> DataFrame:
     })
 
 
-def _valid_date(col: str) -> Column:
-    return decode_int_date(col).isNotNull()
-
-
 def quality_sales(sales: DataFrame) -> DataFrame:
     """Defect counts in the bronze CRM sales lines, one row per rule."""
     o, s, d = (decode_int_date(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
