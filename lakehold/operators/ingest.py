@@ -80,15 +80,46 @@ def classify_lines(lines: DataFrame, feed: Feed, limit: int = TEXT_LIMIT) -> Dat
 def validate_lines(lines: DataFrame, feeds: Sequence[Feed], limit: int = TEXT_LIMIT) -> DataFrame:
     """Every data line of the feeds' files with ``outcome``: ``loaded`` or its reason.
 
-    Each file is checked by its own layout in its own branch of a union;
-    the scans filter on ``file_name``, so a branch reads only its file's
-    row groups when the landing table is clustered by file, and every
-    branch compiles to a small generated method.
+    One pass over the lines whatever the number of files. Each line is
+    split once; its file decides, through small per-file lookups, how many
+    fields it must have and which type each field position holds, so the
+    checks are written once per position rather than once per file column
+    (which would overflow the generated method).
     """
-    out = None
-    for feed in feeds:
-        part = classify_lines(lines, feed, limit).select(
-            F.lit(feed.file_name).alias("file_name"), "line_no", "line",
-            F.coalesce(F.col("reason"), F.lit("loaded")).alias("outcome"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    known = [f.file_name for f in feeds]
+    width = max(len(f.columns) for f in feeds)
+    file = F.col("file_name")
+
+    def per_file(values: dict[str, object]) -> Column:
+        out = None
+        for name, value in values.items():
+            lit = F.lit(value)
+            out = F.when(file == name, lit) if out is None else out.when(file == name, lit)
+        return out
+
+    n = per_file({f.file_name: len(f.columns) for f in feeds})
+    kinds = [per_file({f.file_name: (f.columns[k][1] if k < len(f.columns) else None)
+                       for f in feeds}) for k in range(width)]
+    data = lines.where(file.isin(known) & is_data_line(F.col("line_no"), F.col("line")))
+    split = data.select("file_name", "line_no", "line",
+                        F.split(data_text(F.col("line")), ",", -1).alias("_parts"),
+                        n.alias("_n"), *[k.alias(f"_t{i}") for i, k in enumerate(kinds)])
+    parts, size, cols = F.col("_parts"), F.size(F.col("_parts")), F.col("_n")
+    rest = F.array_join(F.slice(parts, cols, size - cols + 1), ",")
+    values = [F.when(F.lit(k) < cols - 1, F.get(parts, k))
+              .when((F.lit(k) == cols - 1) & (size >= cols), rest) for k in range(width)]
+    raw = split.select("file_name", "line_no", "line", "_parts", "_n",
+                       *[F.col(f"_t{k}") for k in range(width)],
+                       *[v.alias(f"_f{k}") for k, v in enumerate(values)])
+    reasons = [F.when(F.size("_parts") < F.col("_n"), F.lit("field_count"))]
+    for k in range(width):
+        t, v = F.col(f"_t{k}"), F.col(f"_f{k}")
+        # Only the types some file has at this position get a check.
+        present = sorted({f.columns[k][1] for f in feeds if k < len(f.columns)})
+        check = None
+        for kind in present:
+            reason = failure_reason(v, kind, limit)
+            check = F.when(t == kind, reason) if check is None else check.when(t == kind, reason)
+        reasons.append(check)
+    return raw.select("file_name", "line_no", "line",
+                      F.coalesce(*reasons, F.lit("loaded")).alias("outcome"))

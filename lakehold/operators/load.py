@@ -244,10 +244,25 @@ def batch_timings(store: TableStore, run_id: str) -> DataFrame:
 
 def quarantine_rejects(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEEDS,
                        name: str = "landing_rejects") -> DataFrame:
-    """Write every unloadable line of every file to the quarantine; return it."""
-    rejects = (validate_lines(lines, feeds)
-               .where(F.col("outcome") != "loaded")
-               .select("file_name", F.col("line_no").cast("long").alias("line_no"), "line",
-                       F.col("outcome").alias("reason")))
-    store.write(QUARANTINE, name, rejects)
+    """Write every unloadable line of every file to the quarantine; return it.
+
+    All data lines are classified in one pass and written split into loaded
+    and rejected parts (text kept only for rejects); the rejected part
+    becomes the quarantine table. Splitting by partition rather than
+    filtering keeps the classification from being copied into a filter.
+    """
+    outcomes = validate_lines(lines, feeds)
+    rejected = F.col("outcome") != "loaded"
+    staged = outcomes.select(
+        "file_name", F.col("line_no").cast("long").alias("line_no"),
+        F.when(rejected, F.col("line")).alias("line"),
+        F.when(rejected, F.col("outcome")).alias("reason"),
+        (~rejected).alias("_loaded"))
+    counts = Observation(f"quarantine_{name}_{uuid.uuid4().hex[:8]}")
+    staged = staged.observe(counts, F.count_if(~F.col("_loaded")).alias("rejected"))
+    version, path = store.new_version_path("staging", name)
+    staged.write.partitionBy("_loaded").parquet(path)
+    rows = int(counts.get["rejected"])
+    store.commit(QUARANTINE, name, version, f"{path}/_loaded=false" if rows else None, rows,
+                 REJECT_SCHEMA)
     return store.read(QUARANTINE, name)
