@@ -29,9 +29,27 @@ _SILVER_STEPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# The bronze tables' stored layout: ids as 64-bit integers, other integers
+# 32-bit, dates, zoneless timestamps and text. Reading with a declared
+# schema skips inferring it from file footers on every job; 32-bit id
+# columns written by the loader widen to 64-bit on read.
+BRONZE_SCHEMAS = {
+    "crm_cust_info": "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+                     "cst_marital_status string, cst_gndr string, cst_create_date date",
+    "crm_prd_info": "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+                    "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz",
+    "crm_sales_details": "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, "
+                         "sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, "
+                         "sls_quantity int, sls_price int",
+    "erp_cust_az12": "cid string, bdate date, gen string",
+    "erp_loc_a101": "cid string, cntry string",
+    "erp_px_cat_g1v2": "id string, cat string, subcat string, maintenance string",
+}
+
+
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One bronze table stored as ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    """One bronze table stored as ``<folder>/<table>.parquet``, read with its declared layout."""
+    return spark.read.schema(BRONZE_SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 class _LazySilver(dict):
