@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.common import bucket_of, per_batch, read_table, saved, texts_of
+from lakehold.llm.common import bucket_of, per_batch, read_table, saved, texts_of, words_of
 from lakehold.llm.labelled import score_features, training_labels
 
 #: Words of toxic text in its dictionary, and bytes of ordinary text in both.
@@ -34,17 +34,11 @@ GAINS = (3, 5, 7, 9, 11, 13)
 #: Distinct windows that a task remembers before it starts anew; this bounds memory only.
 KEPT_WINDOWS = 500_000
 
-_LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _SETTINGS = zstandard.ZstdCompressionParameters(
     window_log=14, hash_log=14, chain_log=14, search_log=4, min_match=4, target_length=32,
     strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
-def words_of(text: str) -> list[bytes]:
-    """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
-    return text.encode("utf-8", "replace").lower().translate(_LETTERS).split()
-
-
 def _wide(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""]).decode("utf-8", "ignore").encode("utf-16-le")
 
@@ -113,7 +107,7 @@ def train_dictionaries(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
         trained = zstandard.train_dictionary(2 * ORDINARY_BYTES, pieces).as_bytes()[-ORDINARY_BYTES:]
     except zstandard.ZstdError:  # too little text to train on
         trained = b" ".join(pieces)[:ORDINARY_BYTES]
-    return toxic, trained.translate(_LETTERS).split()[1:]
+    return toxic, words_of(trained.decode("utf-8", "ignore"))[1:]
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id",
