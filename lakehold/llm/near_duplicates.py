@@ -11,8 +11,8 @@ reaches a threshold; linked documents form components.
    one differing symbol. Leaving out each symbol of each chunk in turn
    enumerates that error, so every such pair shares an index key.
 3. Within a key, members are compared with a hub rather than with each other.
-   Members that stay in different components are then compared across
-   components, so that no pair goes untested because of a hub.
+   Members that stay in different components are then compared in blocks, so
+   that no pair goes untested because of a hub.
 4. Pairs whose one-bit sketches are close are confirmed on their full shingle
    sets. Components are found by star contraction on Spark.
 """
@@ -33,6 +33,8 @@ SKETCH_BITS = 256
 #: One-bit sketches of sets with similarity J differ in SKETCH_BITS * (1 - J) / 2 bits on
 #: average; so many standard deviations more are allowed before a pair is set aside.
 SLACK = 5.5
+#: Documents per block when members of different components are compared.
+BLOCK = 128
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -112,13 +114,6 @@ def index_keys() -> Column:
         for chunk in range(SYMBOLS // CHUNK) for out in range(CHUNK)))
 
 
-def _close(a: str, b: str, threshold: float) -> Column:
-    share = (1 - threshold) / 2
-    most = SKETCH_BITS * share + SLACK * (SKETCH_BITS * share * (1 - share)) ** 0.5
-    return sum((F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}")))
-                for k in range(4)), F.lit(0)) <= int(most)
-
-
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable id for every id in ``links`` (columns ``a`` and ``b``).
 
@@ -162,10 +157,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     classes = (signed.where("set_id IS NOT NULL").groupBy("set_id")
                .agg(F.min("doc_id").alias("class_id")))
     first = signed.join(classes, "set_id").where("doc_id = class_id")
-    keyed = first.select("doc_id", F.struct("bits0", "bits1", "bits2", "bits3").alias("bits"),
-                         F.explode(index_keys()).alias("key"))
+    keyed = first.select("doc_id", F.explode(index_keys()).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = saved(keyed.join(shared, "key"))
+    members = saved(keyed.join(shared, "key").join(
+        first.select("doc_id", F.col("n_shingles").alias("size"), "bits0", "bits1", "bits2", "bits3"), "doc_id"))
 
     wanted = members.select("doc_id").distinct()
     sets = saved(texts.join(wanted, "doc_id", "left_semi")
@@ -179,24 +174,19 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 .where(both >= threshold * (F.size("set_a") + F.size("set_b") - both) - 1e-9)
                 .select("a", "b"))
 
-    links, labelled = None, members.withColumn("label", F.col("doc_id"))
+    links = None
     for turn in range(2):
-        order = F.xxhash64(F.lit(turn), F.col("doc_id"))
-        hubs = (labelled.groupBy("key")
-                .agg(F.min(F.struct(order.alias("o"), "doc_id", "label", "bits")).alias("h"),
-                     F.min("label").alias("lo"), F.max("label").alias("hi"))
-                .where("lo <> hi").select("key", "h.doc_id", "h.label", "h.bits"))
-        pairs = _compare(labelled, hubs, threshold)
-        found = confirmed(pairs)
-        links = saved(found if links is None else links.union(found))
-        labelled = _label(members, components(links))
-
-    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("m"), F.count("*").alias("labels"))
-            .where("labels > 1").select("key", F.col("m.label").alias("main")))
-    mixed = labelled.join(main, "key")
-    rest = _compare(mixed.drop("main"), mixed.where("label <> main").drop("main"), threshold)
-    links = saved(links.union(confirmed(rest)))
+        mixed = _mixed(members, components(links) if links else None)
+        found = confirmed(_compare(mixed, _hubs(mixed, turn), threshold))
+        links = saved(links.union(found) if links else found)
+
+    mixed = _mixed(members, components(links))
+    main = (mixed.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max(F.struct("n", "label")).alias("m")).select("key", F.col("m.label").alias("main")))
+    mixed = saved(mixed.join(main, "key"))
+    strays = saved(_near(mixed.where("label <> main"), mixed, threshold))
+    found = _links_between(sets, strays, _near(mixed, strays, threshold), threshold)
+    links = saved(links.union(found))
 
     found = components(links).withColumnRenamed("doc_id", "class_id")
     joined = signed.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left").join(
@@ -206,18 +196,93 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                          (component == F.col("doc_id")).alias("kept"))
 
 
+def _hubs(members: DataFrame, turn: int) -> DataFrame:
+    """One member for each key, another one each turn."""
+    order = F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
+    best = members.groupBy("key").agg(F.min(order).alias("hub")).select("key", F.col("hub.doc_id").alias("doc_id"))
+    return members.join(best, ["key", "doc_id"])
+
+
+def _mixed(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Members with their component as ``label``, for the keys that still hold several components."""
+    if found is None:
+        return members.withColumn("label", F.col("doc_id"))
+    labelled = members.join(found.withColumnRenamed("component_id", "label"), "doc_id", "left").withColumn(
+        "label", F.coalesce("label", "doc_id"))
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi")
+    return labelled.join(mixed.select("key"), "key")
+
+
+def _may_link(threshold: float) -> Column:
+    """Whether a member and a hub (columns with ``h_``) share a key, not a label, and have close sketches."""
+    share = (1 - threshold) / 2
+    most = SKETCH_BITS * share + SLACK * (SKETCH_BITS * share * (1 - share)) ** 0.5
+    apart = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"h_bits{k}"))) for k in range(4)), F.lit(0))
+    return ((F.col("key") == F.col("h_key")) & (F.col("label") != F.col("h_label")) & (apart <= int(most))
+            & (F.least("size", "h_size") >= threshold * F.greatest("size", "h_size") - 1e-9))
+
+
+def _as_hubs(members: DataFrame) -> DataFrame:
+    return members.select([F.col(name).alias(f"h_{name}") for name in members.columns])
+
+
 def _compare(members: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a < b) of a member and a hub that share a key, not a label, and have close sketches."""
-    flat = lambda df: df.select("key", "doc_id", "label", "bits.*")
-    a, b = flat(members).alias("m"), flat(hubs).alias("h")
-    return (a.join(b, (F.col("m.key") == F.col("h.key")) & (F.col("m.label") != F.col("h.label"))
-                   & _close("m", "h", threshold))
-            .select(F.least("m.doc_id", "h.doc_id").alias("a"), F.greatest("m.doc_id", "h.doc_id").alias("b")))
+    """Pairs (a < b) of a member and a hub that may be linked."""
+    return (members.join(_as_hubs(hubs), _may_link(threshold))
+            .select(F.least("doc_id", "h_doc_id").alias("a"), F.greatest("doc_id", "h_doc_id").alias("b")))
+
+
+def _near(members: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Members that may be linked with any of ``others``."""
+    return members.join(_as_hubs(others), _may_link(threshold), "left_semi")
+
+
+def _blocks(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Shingle sets of members, gathered per ``main`` in blocks of about BLOCK documents."""
+    own = members.select("main", "doc_id", "label").distinct()
+    parts = own.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    docs = (own.join(parts, "main").join(sets, "doc_id")
+            .groupBy("main", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+            .agg(F.collect_list(F.struct("label", "shingles")).alias("docs")))
+    return docs.select("main", F.col("docs.label").alias("labels"),
+                       F.transform("docs", lambda x: F.size(x["shingles"])).alias("sizes"),
+                       F.flatten("docs.shingles").alias("shingles"))
 
 
-def _label(members: DataFrame, found: DataFrame) -> DataFrame:
-    labels = found.withColumnRenamed("component_id", "label")
-    return saved(members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+def _links_between(sets: DataFrame, strays: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Links (a < b) between the components of strays and of other members with the same ``main``.
+
+    Blocks are compared by matrix products over the shingles that they share, so
+    that only links leave the comparison, however many copies a block holds.
+    """
+    left, right = _blocks(sets, strays), _blocks(sets, others)
+    names = ("labels", "sizes", "shingles")
+    pairs = left.join(right.select("main", *(F.col(n).alias(f"h_{n}") for n in names)), "main").drop("main")
+
+    def presence(shared: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)
+        hit = shared[at] == shingles
+        out = np.zeros((len(sizes), len(shared)), np.float32)
+        out[np.repeat(np.arange(len(sizes)), sizes)[hit], at[hit]] = 1
+        return out
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        links = []
+        for i in range(batch.num_rows):
+            labels, sizes, own, h_labels, h_sizes, h_own = (
+                column[i].values.to_numpy() for column in batch.columns)
+            shared = np.intersect1d(own, h_own)
+            both = np.zeros((len(labels), len(h_labels)))
+            for at in range(0, len(shared), 8192):
+                part = shared[at:at + 8192]
+                both += presence(part, own, sizes) @ presence(part, h_own, h_sizes).T
+            alike = both >= threshold * (sizes[:, None] + h_sizes - both) - 1e-9
+            one, two = np.nonzero(alike & (labels[:, None] != h_labels))
+            links.append(np.unique(np.sort(np.stack([labels[one], h_labels[two]]), axis=0), axis=1))
+        found = np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+    return pairs.mapInArrow(per_batch(rows), "a long, b long").distinct()
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
