@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDERS = (1, 2, 3, 4, 6, 8)
+ORDERS = (1, 2, 3, 5, 8)
 SLOTS = 1 << 19
 #: Weight sets: how often the longest known context was seen, in powers of 4, times its place in ORDERS.
 TRUST = 8
@@ -23,8 +23,8 @@ GATES = TRUST * (len(ORDERS) + 1)
 #: Steps of the adaptive map over the mixed prediction's log odds from -12 to 12.
 STEPS = 48
 PRIOR = 0.3
-#: Bytes handled at a time.
-BATCH = 1 << 17
+#: Bytes handled at a time: many when whole tables are summed, else as fit a processor's cache.
+LARGE, SMALL = 1 << 17, 1 << 13
 
 _NODE_SHIFTS = np.arange(8, 0, -1, dtype=np.uint8)
 
@@ -38,13 +38,13 @@ class Batch:
     starts: np.ndarray  # first byte of each word
 
 
-def batches(words: list[bytes]) -> Iterator[tuple[slice, Batch]]:
-    """Words with their end marks, about BATCH bytes at a time."""
+def batches(words: list[bytes], size: int) -> Iterator[tuple[slice, Batch]]:
+    """Words with their end marks, about ``size`` bytes at a time."""
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     ends = np.cumsum(sizes)
     at = 0
     while at < len(words):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + BATCH)))
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + size)))
         data = np.frombuffer(b" ".join([*words[at:to], b""]), np.uint8)
         starts = np.cumsum(sizes[at:to]) - sizes[at:to]
         place = np.arange(len(data)) - np.repeat(starts, sizes[at:to])
@@ -68,7 +68,7 @@ def batches(words: list[bytes]) -> Iterator[tuple[slice, Batch]]:
 def count_bits(words: list[bytes], counts: np.ndarray) -> np.ndarray:
     """How often, over all tokens, each slot of each order saw a 0 and a 1."""
     table = np.zeros((len(ORDERS), 2 * SLOTS))
-    for part, batch in batches(words):
+    for part, batch in batches(words, LARGE):
         sizes = np.diff(np.append(batch.starts, len(batch.bits)))
         weight = np.repeat(counts[part], 8 * sizes).astype(np.float64)
         for order, slots in enumerate(batch.slots):
@@ -86,6 +86,7 @@ class Mixer:
             self.weights[TRUST * known:TRUST * (known + 1), known - 1] = 0.8
             self.weights[TRUST * known:TRUST * (known + 1), max(0, known - 2)] += 0.2
         self.seen = np.zeros((2, GATES * STEPS))
+        self.bend = np.full(self.weights.shape, 1000.0)
 
     def _inputs(self, batch: Batch, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         bits, gates = batch.bits.ravel(), np.zeros(batch.bits.size, np.int64)
@@ -102,18 +103,15 @@ class Mixer:
         return inputs, gates
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        odds = np.zeros(len(gates))
-        for k, values in enumerate(inputs):
-            odds += self.weights[gates, k] * values
-        return np.clip(odds, -12, 12)
+        return np.clip(np.einsum("ij,ji->i", self.weights.astype(np.float32)[gates], inputs), -12, 12)
 
     @staticmethod
     def _cell(odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
         return gates * STEPS + np.minimum(((odds + 12) * (STEPS / 24)).astype(np.int64), STEPS - 1)
 
-    def learn(self, words: list[bytes], counts: np.ndarray, rate: float = 0.3) -> None:
+    def learn(self, words: list[bytes], counts: np.ndarray, rate: float = 0.5) -> None:
         """Adjust weights and the adaptive map on words that occur ``counts`` times."""
-        for part, batch in batches(words):
+        for part, batch in batches(words, SMALL):
             sizes = np.diff(np.append(batch.starts, len(batch.bits)))
             weight = np.repeat(counts[part], 8 * sizes).astype(np.float64)
             inputs, gates = self._inputs(batch, True)
@@ -122,8 +120,8 @@ class Mixer:
             bits = batch.bits.ravel()
             error, bend = weight * (bits - chance), weight * chance * (1 - chance)
             for k, values in enumerate(inputs):
-                self.weights[:, k] += rate * np.bincount(gates, error * values, GATES) / (
-                    np.bincount(gates, bend * values ** 2, GATES) + 1)
+                self.bend[:, k] += np.bincount(gates, bend * values ** 2, GATES)
+                self.weights[:, k] += rate * np.bincount(gates, error * values, GATES) / self.bend[:, k]
             np.clip(self.weights, -1, 3, out=self.weights)
             cells = self._cell(odds, gates)
             self.seen[0] += np.bincount(cells, weight, GATES * STEPS)
@@ -132,7 +130,7 @@ class Mixer:
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word with its end."""
         out = np.zeros(len(words))
-        for part, batch in batches(words):
+        for part, batch in batches(words, SMALL):
             inputs, gates = self._inputs(batch, False)
             odds = self._mix(inputs, gates)
             chance = 1 / (1 + np.exp(-odds))

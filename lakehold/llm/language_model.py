@@ -23,8 +23,9 @@ from lakehold.llm.context_mixing import Mixer, count_bits
 
 #: Stands for the end of a text; no word holds a line end.
 END = b"\n"
-#: Words looked up in a broadcast table rather than joined.
-FREQUENT = 200_000
+#: Words that make up at least this part of all tokens are looked up in a broadcast table rather
+#: than joined. There are at most 1 / FREQUENT of them, in practice far fewer.
+FREQUENT = 1e-6
 #: Words that one task learns from; each task sends a table of fixed size.
 WORDS_PER_TASK = 500_000
 
@@ -122,7 +123,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     seen = counts.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct"),
                                          F.count_if(F.col("count") == 1).alias("once")).first()
     words = saved(score_words(counts, *seen))
-    common = words.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
+    common = words.where((F.col("count") > 1) & (F.col("count") >= FREQUENT * seen.total)).toPandas()
     shared = documents.sparkSession.sparkContext.broadcast(
         (dict(zip(map(bytes, common["word"]), range(len(common)))), common[["count", "base", "model"]].to_numpy(np.float64)))
 

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,9 @@ def _hashes(data: np.ndarray, at: np.ndarray | slice, offsets: tuple[int, ...])
 class Stretches:
     """A text's runs of strings that have the same representative q-gram."""
 
-    def __init__(self, text: str) -> None:
-        self.data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    def __init__(self, text: str | bytes) -> None:
+        text = text.encode("utf-8", "replace") if isinstance(text, str) else zstandard.decompress(text)
+        self.data = np.frombuffer(text, np.uint8)
         self.count = max(0, len(self.data) - LENGTH + 1)
         self.first, self.end = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.grams = np.zeros(0, np.uint64)
@@ -64,7 +66,7 @@ class Stretches:
             chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
             self.first = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
             self.end = np.append(self.first[1:], self.count)
-            self.grams = grams[chosen[self.first]]
+            self.grams = grams[chosen[self.first]] & _SHORT_BITS
 
     def strings(self, at: np.ndarray) -> np.ndarray:
         """Hashes of the strings that start at ``at``."""
@@ -77,6 +79,13 @@ class Stretches:
         return (self.strings(first) * _ODD[0] ^ self.strings(last)) * _ODD[1] + size
 
 
+def _compress(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with its texts as compressed UTF-8, since they are shuffled."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    texts = [pack(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+
 def _in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(keys), bool)
@@ -92,22 +101,41 @@ def _starts(stretches: Stretches, which: np.ndarray) -> np.ndarray:
 
 _KEYS = "bucket int, docs array<long>, sizes array<int>, keys binary, more binary"
 _FOUND = "doc_id long, covered binary, open binary"
-_numbers = lambda data: np.frombuffer(data or b"", np.uint64)
+#: Bytes sent of a q-gram's hash, of a longer string's hash, and of a mark. A q-gram only leads to
+#: candidates, so fewer bytes do.
+SHORT, FULL, MARK = 6, 8, 1
+_SHORT_BITS = np.uint64((1 << 8 * SHORT) - 1)
+
+
+def _packed(numbers: np.ndarray, width: int) -> bytes:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _numbers(data: bytes | None, width: int = FULL) -> np.ndarray:
+    part = np.frombuffer(data or b"", np.uint8).reshape(-1, width)
+    out = np.zeros((len(part), 8), np.uint8)
+    out[:, :width] = part
+    return out.view("<u8").ravel().astype(np.uint64, copy=False)
+
+
+#: For each level, the bytes of a key and of what goes along with it.
+_WIDTHS = {1: (SHORT, MARK), 2: (SHORT, FULL), 3: (FULL, MARK)}
 
 
-def _emit(buckets: int, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _emit(buckets: int, level: int, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Keys of some documents, dealt out to buckets; ``more`` goes along with each key."""
     docs = np.array([doc for doc, _, _ in found], np.int64)
     owner = np.repeat(np.arange(len(found)), [len(keys) for _, keys, _ in found])
     keys, more = (np.concatenate([np.zeros(0, np.uint64), *(row[i] for row in found)]) for i in (1, 2))
-    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     owner, keys, more, bucket = owner[order], keys[order], more[order] if len(more) else more, bucket[order]
     rows = []
     for b, start, end in zip(*(x.tolist() for x in np.unique(bucket, return_index=True)),
                              np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket)).tolist()):
         own, sizes = np.unique(owner[start:end], return_counts=True)
-        rows.append((b, docs[own], sizes.astype(np.int32), keys[start:end].tobytes(), more[start:end].tobytes()))
+        rows.append((b, docs[own], sizes.astype(np.int32), 
+                     _packed(keys[start:end], _WIDTHS[level][0]), _packed(more[start:end], _WIDTHS[level][1])))
     kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
                                       names=["bucket", "docs", "sizes", "keys", "more"])
@@ -132,8 +160,8 @@ def _reducer(level: int):
         for batch in batches:
             docs.append(batch.column("docs").flatten().to_numpy())
             sizes.append(batch.column("sizes").flatten().to_numpy())
-            keys += map(_numbers, batch.column("keys").to_pylist())
-            more += map(_numbers, batch.column("more").to_pylist())
+            keys += [_numbers(data, _WIDTHS[level][0]) for data in batch.column("keys").to_pylist()]
+            more += [_numbers(data, _WIDTHS[level][1]) for data in batch.column("more").to_pylist()]
         docs = np.repeat(np.concatenate(docs), np.concatenate(sizes))
         keys, more = np.concatenate(keys), np.concatenate(more)
         low, high = _least(keys, docs)
@@ -150,7 +178,8 @@ def _reducer(level: int):
         used = np.flatnonzero(covered | open_)
         used = used[np.argsort(docs[used], kind="stable")]
         cuts = np.append(np.flatnonzero(np.append(True, np.diff(docs[used]) != 0)) if len(used) else [], len(used)).astype(int)
-        rows = [(int(docs[part[0]]), names[part[covered[part]]].tobytes(), names[part[open_[part]]].tobytes())
+        width = SHORT if level == 1 else FULL
+        rows = [(int(docs[part[0]]), _packed(names[part[covered[part]]], width), _packed(names[part[open_[part]]], width))
                 for part in (used[a:b] for a, b in zip(cuts, cuts[1:]))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))],
@@ -173,18 +202,20 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = texts_of(documents, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BYTES_PER_BUCKET
-    dealt = texts.repartition(max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "doc_id")
+    packed = texts.mapInArrow(per_batch(_compress), "doc_id long, text binary")
+    dealt = packed.repartition(max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "doc_id")
 
     def settled(keys: DataFrame, level: int) -> DataFrame:
         return _per_document(keys.groupBy("bucket").applyInArrow(_reducer(level), _FOUND))
 
-    def keys_of(choose):
+    def keys_of(level: int, choose):
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            lists = [[np.concatenate([np.zeros(0, np.uint64), *map(_numbers, x or ())]) for x in batch.column(name).to_pylist()]
+            lists = [[np.concatenate([np.zeros(0, np.uint64), *(_numbers(y, SHORT if level == 2 else FULL) for y in x or ())])
+                      for x in batch.column(name).to_pylist()]
                      if name in batch.schema.names else [None] * batch.num_rows for name in ("covered", "open")]
-            return _emit(buckets, [(doc, *choose(Stretches(text), *own)) for doc, text, *own in zip(
+            return _emit(buckets, level, [(doc, *choose(Stretches(text), *own)) for doc, text, *own in zip(
                 batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), *lists)])
-        return per_batch(rows, 1 << 24)
+        return per_batch(rows, 1 << 23)
 
     def grams(text: Stretches, covered, open_) -> tuple[np.ndarray, np.ndarray]:
         found = np.unique(text.grams)
@@ -222,9 +253,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.int64()))],
             names=["doc_id", "n_bytes", "kept", "spans"])
 
-    first = settled(texts.mapInArrow(keys_of(grams), _KEYS), 1)
-    second = settled(dealt.join(first, "doc_id").select("doc_id", "text", "open").mapInArrow(keys_of(stretches), _KEYS), 2)
-    third = settled(dealt.join(second, "doc_id").mapInArrow(keys_of(strings), _KEYS), 3)
+    first = settled(texts.mapInArrow(keys_of(1, grams), _KEYS), 1)
+    second = settled(dealt.join(first, "doc_id", "left").select("doc_id", "text", "open").mapInArrow(keys_of(2, stretches), _KEYS), 2)
+    third = settled(dealt.join(second, "doc_id", "left").mapInArrow(keys_of(3, strings), _KEYS), 3)
     return dealt.join(third, "doc_id", "left").mapInArrow(
         per_batch(removed), "doc_id long, n_bytes long, kept binary, spans array<long>")
 
