@@ -80,7 +80,7 @@ class Mixer:
     """Mixes the predictions of a table of bit counts."""
 
     def __init__(self, table: np.ndarray) -> None:
-        self.table = table.reshape(len(ORDERS), SLOTS, 2)
+        self.table = np.ascontiguousarray(table, np.float32).reshape(len(ORDERS), SLOTS, 2)
         self.weights = np.zeros((GATES, len(ORDERS) + 1))
         for known in range(1, len(ORDERS) + 1):  # at first, the longest known context decides
             self.weights[TRUST * known:TRUST * (known + 1), known - 1] = 0.8
@@ -89,21 +89,25 @@ class Mixer:
         self.bend = np.full(self.weights.shape, 1000.0)
 
     def _inputs(self, batch: Batch, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        bits, gates = batch.bits.ravel(), np.zeros(batch.bits.size, np.int64)
-        inputs = np.ones((len(ORDERS) + 1, len(bits)), np.float32)
+        """Log odds of a 1 by each context, then a constant; and the weight set of each bit."""
+        bits = batch.bits.ravel()
+        own = np.stack([1 - bits, bits]).astype(np.float32) if leave_out else np.zeros((2, 1), np.float32)
+        inputs, gates = np.ones((len(ORDERS) + 1, len(bits)), np.float32), np.zeros(len(bits), np.uint8)
         for order, slots in enumerate(batch.slots):
-            seen = self.table[order][slots.ravel()]
-            zeros, ones = seen[:, 0], seen[:, 1]
-            if leave_out:
-                zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
-            inputs[order] = np.log((ones + PRIOR) / (zeros + PRIOR))
+            # Both counts of a slot lie side by side and are fetched as one number.
+            seen = np.take(self.table[order].view(np.uint64).ravel(), slots.ravel()).view(np.float32).reshape(-1, 2).T
+            zeros, ones = np.maximum(seen - own, np.float32(0))
+            inputs[order] = np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
             total = zeros + ones
-            trust = np.minimum(np.log2(np.maximum(total, 1)) / 2, TRUST - 1).astype(np.int64)
-            gates = np.where(total > 0, TRUST * (order + 1) + trust, gates)
-        return inputs, gates
+            trust = np.minimum(np.log2(np.maximum(total, np.float32(1))) / 2, np.float32(TRUST - 1)).astype(np.uint8)
+            np.copyto(gates, trust + np.uint8(TRUST * (order + 1)), where=total > 0)
+        return inputs, gates.astype(np.int64)
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("ij,ji->i", self.weights.astype(np.float32)[gates], inputs), -12, 12)
+        weights, odds = self.weights.astype(np.float32), np.zeros(len(gates), np.float32)
+        for k, values in enumerate(inputs):
+            odds += np.take(np.ascontiguousarray(weights[:, k]), gates) * values
+        return np.clip(odds, -12, 12)
 
     @staticmethod
     def _cell(odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
