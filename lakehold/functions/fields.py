@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from lakehold.sources.feeds import TEXT_LIMIT
 
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 REASONS = ("field_count", "bad_int", "bad_date", "too_long")
 

@@ -23,7 +23,7 @@ LINE_COLUMNS = ("file_name", "line_no", "line")
 
 def data_text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_data_line(line_no: Column, line: Column) -> Column:

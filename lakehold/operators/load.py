@@ -110,7 +110,7 @@ def full_refresh(store: TableStore, lines: DataFrame, feed: Feed, run_id: str |
     except Exception as exc:
         store.write_empty(BRONZE, feed.table, feed.schema)
         row.update(status="failed", rows_loaded=0, rows_rejected=None,
-                   error_message=str(exc)[:2000], **_error_fields(exc))
+                   error_message=str(exc), **_error_fields(exc))
         _finish(store, row)
         raise
     row.update(status="loaded", rows_loaded=loaded, rows_rejected=rejected)

@@ -276,7 +276,7 @@ def product_cost_history(products: DataFrame) -> DataFrame:
         "prd_start_dt", "prd_end_dt", "prd_cost",
         F.lag("prd_cost").over(w).alias("prev_cost"),
         (F.col("prd_cost") - F.lag("prd_cost").over(w)).cast("int").alias("cost_change"),
-        F.lead("prd_id").over(w).isNull().alias("is_current"))
+        F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
 
 
 def customer_source_coverage(customers: DataFrame, demographics: DataFrame,
@@ -358,7 +358,7 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
 
 
 def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool = False,
-                  rsd: float = 0.01, descriptions: Mapping[str, str] | None = None) -> DataFrame:
+                  descriptions: Mapping[str, str] | None = None) -> DataFrame:
     """One row per column of ``df``: type, rows, nulls, distinct values, min and max.
 
     The table is read once and turned into ``(column, value)`` pairs, which
@@ -366,27 +366,28 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
     second, small aggregation per column gives the statistics. This keeps
     the shuffle to one narrow row per distinct value, instead of expanding
     every row once per column as several ``count(DISTINCT)`` in one
-    aggregate would. ``approx`` replaces the exact distinct count by a
-    HyperLogLog++ estimate (relative standard deviation ``rsd``, exact for
-    columns with few values; see
-    :func:`~lakehold.operators.sketches.approx_distinct_by`) and skips
-    minimum and maximum.
+    aggregate would. ``approx`` replaces the exact distinct count by a sketch
+    estimate (see :func:`~lakehold.operators.sketches.approx_distinct_by`)
+    and skips minimum and maximum.
     """
     fields = list(df.schema)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"),
                  _as_text(F.col(f"`{f.name}`"), f.dataType).alias("s"),
                  (F.col(f"`{f.name}`").cast("double") if isinstance(f.dataType, _NUMERIC)
-                  else F.lit(None).cast("double")).alias("n"))
+                  else F.lit(None).cast("double")).alias("n"),
+                 # Whole numbers are compared as such: a double is exact only up to 2^53.
+                 (F.col(f"`{f.name}`").cast("long") if isinstance(f.dataType, T.IntegralType)
+                  else F.lit(None).cast("long")).alias("w"))
         for i, f in enumerate(fields)])).alias("p")
-    long = df.select(pairs).select("p.i", "p.s", "p.n")
+    long = df.select(pairs).select("p.i", "p.s", "p.n", "p.w")
     if approx:
         counts = long.groupBy("i").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("s").isNull()).alias("null_count"))
-        per = counts.join(approx_distinct_by(long, "i", "s", rsd, name="distinct"), "i", "left")
+        per = counts.join(approx_distinct_by(long, "i", "s", name="distinct"), "i", "left")
     else:
-        values = long.groupBy("i", "s", "n").agg(F.count(F.lit(1)).alias("c"))
+        values = long.groupBy("i", "s", "n", "w").agg(F.count(F.lit(1)).alias("c"))
         per = values.groupBy("i").agg(
             F.sum("c").alias("rows"),
             F.sum(F.when(F.col("s").isNull(), F.col("c")).otherwise(0)).alias("null_count"),
@@ -394,6 +395,7 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
             F.sum(F.when(F.col("s").isNotNull() & clean(F.col("s")).isNull(), F.col("c"))
                   .otherwise(0)).alias("blank_count"),
             F.min("n").alias("min_n"), F.max("n").alias("max_n"),
+            F.min("w").alias("min_w"), F.max("w").alias("max_w"),
             F.min("s").alias("min_s"), F.max("s").alias("max_s"))
     meta = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, _NUMERIC),
@@ -417,10 +419,10 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
         cols.append(F.when(F.col("text"), F.coalesce(F.col("blank_count"), F.lit(0)))
                     .cast("long").alias("blank_count"))
     whole = F.col("data_type").isin("tinyint", "smallint", "int", "bigint")
-    low = (F.when(F.col("numeric") & whole, F.col("min_n").cast("long").cast("string"))
+    low = (F.when(F.col("numeric") & whole, F.col("min_w").cast("string"))
            .when(F.col("numeric"), F.col("min_n").cast("string"))
            .otherwise(F.col("min_s")))
-    high = (F.when(F.col("numeric") & whole, F.col("max_n").cast("long").cast("string"))
+    high = (F.when(F.col("numeric") & whole, F.col("max_w").cast("string"))
             .when(F.col("numeric"), F.col("max_n").cast("string"))
             .otherwise(F.col("max_s")))
     stamp = F.col("data_type").isin("timestamp", "timestamp_ntz")

@@ -20,6 +20,7 @@ from lakehold.functions.dates import AS_OF, completed_years, month_start
 from lakehold.functions.text import UNKNOWN
 from lakehold.operators.ranking import global_position
 from lakehold.operators.sketches import approx_distinct_by
+from lakehold.session import checkpoint_dir
 from lakehold.operators.star import UNKNOWN_KEY
 
 def _known_customer() -> Column:
@@ -427,6 +428,7 @@ def rfm_scores(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         .select("customer_key",
                 F.datediff(F.lit(as_of), F.col("_last")).cast("int").alias("recency_days"),
                 "frequency", "monetary"))
+    checkpoint_dir(per.sparkSession)
     per = per.checkpoint(eager=True)
     n = F.lit(per.count())
 
@@ -510,17 +512,16 @@ def product_price_spread(fact: DataFrame) -> DataFrame:
         F.col("below_modal_lines").cast("long").alias("below_modal_lines"))
 
 
-def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_monthly(fact: DataFrame) -> DataFrame:
     """Lines and an approximate distinct customer count per order month.
 
-    A HyperLogLog++ sketch per month (fixed size, merged across tasks, no
-    shuffle of customer keys), made exact for months with few customers;
-    see :func:`~lakehold.operators.sketches.approx_distinct_by`.
+    A sketch per month (fixed size, merged across tasks, no shuffle of
+    customer keys); see :func:`~lakehold.operators.sketches.approx_distinct_by`.
     """
     months = fact.select(month_start("order_date").alias("month"),
                          _known_customer().alias("customer"))
     lines = months.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
-    customers = approx_distinct_by(months, "month", "customer", rsd, name="approx_customers")
+    customers = approx_distinct_by(months, "month", "customer", name="approx_customers")
     return lines.join(customers, lines["month"].eqNullSafe(customers["month"]), "left").select(
         lines["month"], "lines", "approx_customers")
 

@@ -1,36 +1,19 @@
-"""Approximate distinct counts that stay within a relative error for every group.
-
-A HyperLogLog++ sketch has a fixed size and merges across tasks without
-shuffling the values, but on a handful of values one hash collision is
-already a large relative error. So each group is first estimated with a
-sketch; groups whose estimate is small are then counted exactly. Those
-groups hold few distinct values by construction, so their exact pass
-shuffles at most ``exact_below`` values per group after a map-side
-de-duplication, whatever the data volume.
-"""
+"""Approximate distinct counts from one mergeable sketch per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Base-2 logarithm of a sketch's registers; the relative standard error is below 1%.
+SKETCH_SIZE = 14
+
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01,
-                       exact_below: int = 1000, name: str = "approx_distinct") -> DataFrame:
+def approx_distinct_by(df: DataFrame, group: str, value: str, name: str = "approx_distinct") -> DataFrame:
     """Per ``group``: an estimate of the distinct non-NULL ``value`` count.
 
-    Groups estimated at ``exact_below`` or more keep the sketch estimate
-    (relative standard deviation ``rsd``: 5% is five deviations at 0.01);
-    smaller groups get the exact count. ``df`` is read twice.
+    Sketches have a fixed size and merge across tasks, so values are not
+    shuffled. ``value`` is text, binary or a whole number.
     """
-    estimates = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(F.col(group).alias("_g"))
-    # Null-safe keys: a NULL group (for example undated lines) is a group too.
-    exact = (df.join(small, df[group].eqNullSafe(small["_g"]), "left_semi")
-             .where(F.col(value).isNotNull())
-             .select(group, value).distinct()
-             .groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact, estimates[group].eqNullSafe(exact["_g"]), "left")
-            .select(group, F.when(F.col("_est") < exact_below,
-                                  F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_est")).cast("double").alias(name)))
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_SIZE))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))

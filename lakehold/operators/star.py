@@ -13,7 +13,7 @@ broadcast on a guess.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,18 +72,29 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
     Latest is the greatest start (a missing start counts oldest), ties to
     the greatest version id, then to the smallest remaining columns in
-    order (NULL first). Products without a known category get
+    order (NULL last). Products without a known category get
     ``Unknown`` category and subcategory.
+
+    The key is the version id. Products whose id is missing, negative or
+    shared with another product get -2, -3, ... in order of product number,
+    so keys are unique. Only those few are numbered in one window.
     """
     current = pick_first(products.where(F.col("prd_key").isNotNull()), ["prd_key"], [
         Order(sortable("prd_start_dt", "timestamp_ntz"), descending=True),
         Order(F.col("prd_id"), descending=True),
+        *(Order(F.col(name)) for name in ("cat_id", "prd_nm", "prd_cost", "prd_line")),
     ])
+    own = (current.where("prd_id >= 0").groupBy("prd_id").agg(F.count("*").alias("_n")).where("_n = 1")
+           .select("prd_id", F.col("prd_id").alias("_own")))
+    current = current.join(own, "prd_id", "left")
+    odd = current.where("_own IS NULL").select(
+        "prd_key", (-1 - F.row_number().over(Window.orderBy("prd_key"))).alias("_new"))
+    current = current.join(odd, "prd_key", "left")
     cat = categories.select(F.col("id").alias("cat_id"), "cat", "subcat", "maintenance",
                             F.lit(True).alias("_matched"))
     joined = current.join(cat, "cat_id", "left")
     dim = joined.select(
-        F.col("prd_id").cast("long").alias("product_key"),
+        F.coalesce("_own", "_new").cast("long").alias("product_key"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
         F.col("cat_id").alias("category_id"),

@@ -21,6 +21,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,16 @@ def _new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``, grouped by layer."""
 
@@ -66,12 +77,16 @@ class TableStore:
 
     def write(self, layer: str, name: str, df: DataFrame) -> int:
         """Write ``df`` as the new contents of ``layer.name``; returns its row count."""
+        version, path, rows = self.stage(layer, name, df)
+        self.commit(layer, name, version, path, rows, df.schema)
+        return rows
+
+    def stage(self, layer: str, name: str, df: DataFrame) -> tuple[str, str, int]:
+        """Write ``df`` as a version of ``layer.name`` that ``commit`` can publish; version, path, rows."""
         version, path = self.new_version_path(layer, name)
         observed = Observation(f"rows_{layer}_{name}_{version}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        rows = int(observed.get["rows"])
-        self.commit(layer, name, version, path, rows, df.schema)
-        return rows
+        return version, path, int(observed.get["rows"])
 
     def write_empty(self, layer: str, name: str, schema: T.StructType) -> None:
         """Make ``layer.name`` an empty table with ``schema``."""
@@ -80,9 +95,8 @@ class TableStore:
     def _current(self, layer: str, name: str):
         if (layer, name) in self._committed:
             return self._committed[(layer, name)]
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path(layer, name))
-        except Exception:
+        log = read_if_written(self.spark, self.log_path(layer, name), COMMIT_SCHEMA)
+        if log is None:
             return None
         latest = log.agg(F.max(F.struct("committed_at", "version", "path", "rows",
                                          "schema_json")).alias("c")).first()["c"]
@@ -141,7 +155,5 @@ class TableStore:
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        log = read_if_written(self.spark, f"{self.root}/{name}", schema)
+        return self.spark.createDataFrame([], schema) if log is None else log

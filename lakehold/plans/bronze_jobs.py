@@ -148,11 +148,17 @@ FROM decoded GROUP BY 1
 def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the landed lines as a stream; lines per file and outcome.
 
-    The stream's checkpoint lives in the warehouse, so running this again
-    resumes from where the last run stopped and the counts stay exact.
+    The table may be one file or a folder of part files. The stream's
+    checkpoint lives in the warehouse, so running this again resumes from
+    where the last run stopped. A delivery whose files have changed gets a
+    checkpoint of its own and is read from the start.
     """
-    job = LandingValidation(spark, folder, warehouse_root(spark, folder) + "/streams/landing_validation",
-                            file_glob="landing_lines.parquet")
+    files = spark.read.parquet(f"{folder}/landing_lines.parquet").select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+    delivery = files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+    job = LandingValidation(
+        spark, f"{folder}/landing_lines.parque[t]",  # as a pattern, it matches a file and a folder alike
+        f"{warehouse_root(spark, folder)}/streams/landing_validation/{delivery & (2 ** 64 - 1):016x}")
     job.run()
     return job.counts()
 

@@ -140,16 +140,17 @@ UNION ALL
 SELECT -1, 'Unknown', 'Unknown', 'Unknown', 'Unknown', 'Unknown', 'Unknown', NULL, NULL"""
 
 DIM_PRODUCT_SQL = """
-SELECT p.prd_id AS product_key, p.prd_key AS product_number, p.prd_nm AS product_name,
+SELECT CASE WHEN p.odd THEN -1 - row_number() OVER (PARTITION BY p.odd ORDER BY p.prd_key)
+            ELSE p.prd_id END AS product_key, p.prd_key AS product_number, p.prd_nm AS product_name,
        p.cat_id AS category_id,
        CASE WHEN x.id IS NOT NULL THEN x.cat ELSE 'Unknown' END AS category,
        CASE WHEN x.id IS NOT NULL THEN x.subcat ELSE 'Unknown' END AS subcategory,
        x.maintenance, p.prd_line AS product_line, p.prd_cost AS cost, p.prd_start_dt AS start_date
 FROM (
-  SELECT * FROM (
+  SELECT *, coalesce(prd_id < 0, true) OR count(*) OVER (PARTITION BY prd_id) > 1 AS odd FROM (
     SELECT *, row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt DESC NULLS LAST,
-                                 prd_id DESC NULLS LAST, cat_id NULLS FIRST, prd_nm NULLS FIRST,
-                                 prd_cost NULLS FIRST, prd_line NULLS FIRST,
+                                 prd_id DESC NULLS LAST, cat_id NULLS LAST, prd_nm NULLS LAST,
+                                 prd_cost NULLS LAST, prd_line NULLS LAST,
                                  prd_end_dt NULLS FIRST) AS rn
     FROM silver_crm_prd_info WHERE prd_key IS NOT NULL) AS v WHERE rn = 1) AS p
 LEFT JOIN silver_erp_px_cat_g1v2 x ON x.id = p.cat_id

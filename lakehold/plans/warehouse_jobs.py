@@ -124,30 +124,35 @@ class StarCheckFailed(Exception):
 
 
 def write_gold(store: TableStore, layers: Layers, build_id: str) -> dict[str, tuple[int, int | None]]:
-    """Write dimensions, then the fact; check keys and totals; returns rows and fact total."""
-    out = {}
-    for name, df in (("dim_customer", layers.dim_customer), ("dim_product", layers.dim_product)):
+    """Write dimensions and fact, check keys and totals, then publish all three; rows and fact total.
+
+    If a check fails, the tables of the last build stay current.
+    """
+    spark, staged = store.spark, {}
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
         started = _now()
-        rows = store.write(GOLD, name, df)
-        _log(store, build_id, GOLD, name, rows, started)
-        out[name] = (rows, None)
-    dims = {n: store.read(GOLD, n) for n in ("dim_customer", "dim_product")}
-    for name, key in (("dim_customer", "customer_key"), ("dim_product", "product_key")):
-        dup = dims[name].groupBy(key).count().where(F.col("count") > 1).count()
-        if dup:
-            raise StarCheckFailed(f"{name}: {key} is not unique")
-    started = _now()
-    fact = star.fact_sales(layers.silver["crm_sales_details"], dims["dim_customer"],
-                           dims["dim_product"])
-    rows = store.write(GOLD, "fact_sales", fact)
-    _log(store, build_id, GOLD, "fact_sales", rows, started)
-    written = store.read(GOLD, "fact_sales").agg(F.sum("sales_amount").cast("long")).first()[0]
+        staged[name] = (*store.stage(GOLD, name, df), df.schema, started)
+        return spark.read.schema(df.schema).parquet(staged[name][1])
+
+    customers = stage("dim_customer", layers.dim_customer)
+    products = stage("dim_product", layers.dim_product)
+    for dim, key in ((customers, "customer_key"), (products, "product_key")):
+        if dim.groupBy(key).count().where(F.col("count") > 1).count():
+            raise StarCheckFailed(f"{key} is not unique")
+    fact = stage("fact_sales", star.fact_sales(layers.silver["crm_sales_details"], customers, products))
+    rows = staged["fact_sales"][2]
+    written = fact.agg(F.sum("sales_amount").cast("long")).first()[0]
     silver = layers.silver["crm_sales_details"].agg(
         F.count(F.lit(1)), F.sum("sls_sales").cast("long")).first()
     if rows != silver[0] or written != silver[1]:
         raise StarCheckFailed(
             f"fact_sales has {rows} lines totalling {written}; silver has {silver[0]} and {silver[1]}")
-    out["fact_sales"] = (rows, written)
+    out = {}
+    for name, (version, path, count, schema, started) in staged.items():
+        store.commit(GOLD, name, version, path, count, schema)
+        _log(store, build_id, GOLD, name, count, started)
+        out[name] = (count, written if name == "fact_sales" else None)
     return out
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.operators.ingest import validate_lines
+from lakehold.operators.store import read_if_written
 from lakehold.sources.feeds import FEEDS, Feed
 from lakehold.sources.landing import LINES_SCHEMA
 
@@ -116,16 +117,13 @@ class LandingValidation:
 
     def counts(self) -> DataFrame:
         """Lines per file and outcome over every batch processed so far."""
-        try:
-            per_batch = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
-        except Exception:
+        per_batch = read_if_written(self.spark, self.counts_path, COUNTS_SCHEMA)
+        if per_batch is None:
             per_batch = self.spark.createDataFrame([], COUNTS_SCHEMA)
         return (per_batch.groupBy("file_name", "outcome")
                 .agg(F.sum("lines").cast("long").alias("lines")))
 
     def quarantine(self) -> DataFrame:
         """Every rejected line seen so far, with its reason."""
-        try:
-            return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
-        except Exception:
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        rejected = read_if_written(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        return self.spark.createDataFrame([], QUARANTINE_SCHEMA) if rejected is None else rejected

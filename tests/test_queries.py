@@ -97,7 +97,9 @@ ODD = {
     "duplicate_customer_records", "product_cost_history", "integrity_report",
     "orphan_sales_lines", "bronze_data_dictionary", "key_metrics", "customer_report",
     "rfm_scores", "customer_order_gaps", "product_price_spread", "sales_growth_monthly",
-    "customer_cohorts", "top_products_per_category",
+    "customer_cohorts", "top_products_per_category", "product_report", "top_products_by_sales",
+    "bottom_products_by_sales", "key_metrics_rollup", "sales_by_category_year", "sales_by_product_line",
+    "sales_by_subcategory", "build_gold", "data_dictionary",
 }
 
 CASES = [(name, folder) for name in sorted(PAIRS) for folder in FOLDERS
