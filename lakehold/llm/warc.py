@@ -75,8 +75,12 @@ def segments(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", pa
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write the rows of ``segments`` as gzip-compressed WARC files; a record's segments follow one another."""
-    (records.repartition("page_id").sortWithinPartitions("page_id", "segment").select("record")
+    """Write the rows of ``segments`` as gzip-compressed WARC files; a record's segments follow one another.
+
+    ``segments`` makes all segments of a page from one row, so they are in one
+    partition already and only need sorting.
+    """
+    (records.sortWithinPartitions("page_id", "segment").select("record")
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
