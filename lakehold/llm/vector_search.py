@@ -55,6 +55,9 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, r
     """(query id, row id, score) of the k best rows for each query, without the query's own row."""
     levels = [(_statistics(queries, level), _statistics(rows, level)) for level in LEVELS]
     slack = 1e-9 * (1 + np.abs(levels[0][0]).max(initial=0) * np.abs(levels[0][1]).max(initial=0)) + 1e-6
+    real = rows.astype(np.float64)
+    largest = np.abs(real).max(initial=0) * np.abs(queries.astype(np.float64)).max(initial=0)
+    exact = largest * rows.shape[1] < 2 ** 53  # whole numbers that a double holds
     found = []
     for at in range(0, len(queries), 256):
         part, own = queries[at:at + 256], query_ids[at:at + 256]
@@ -71,6 +74,9 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, r
         for left, right in levels[1:]:
             columns = np.flatnonzero(open_.any(0))
             open_[:, columns] &= left[at:at + 256] @ right[columns].T >= least[:, None] - slack
+        if exact:  # one product for all survivors, then only those that reach the k-th best score
+            columns = np.flatnonzero(open_.any(0))
+            open_[:, columns] &= part.astype(np.float64) @ real[columns].T >= least[:, None]
         one, two = np.nonzero(open_)
         scores = np.concatenate([np.zeros(0, np.int64), *(
             np.einsum("ij,ij->i", part[one[i:i + 65536]], rows[two[i:i + 65536]]) for i in range(0, len(one), 65536))])
