@@ -14,7 +14,8 @@ further by what stands at later offsets:
    string.
 
 Bucket identifiers are 64-bit hashes of the text. Each level passes on only what
-it did not settle; keys travel in blocks, without per-row overhead.
+it did not settle. Texts are kept in blocks of documents, and a bucket answers
+each block with one row, so rows do not grow with documents times buckets.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LENGTH = 50
 GRAM = 24
 #: Text for which one bucket of keys is planned.
 BYTES_PER_BUCKET = 1 << 24
+#: Text for which one block of documents is planned.
+BYTES_PER_BLOCK = 1 << 22
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD, 0xD6E8FEB86659FD93)]
 
@@ -79,11 +82,20 @@ class Stretches:
         return (self.strings(first) * _ODD[0] ^ self.strings(last)) * _ODD[1] + size
 
 
-def _compress(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with its texts as compressed UTF-8, since they are shuffled."""
-    pack = zstandard.ZstdCompressor(level=3).compress
-    texts = [pack(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+def _block_of(docs: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each document."""
+    return ((docs.astype(np.uint64) * _ODD[0] >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
+
+
+def _compress(blocks: int):
+    """Documents with their block, and their texts as compressed UTF-8, since they are shuffled."""
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        texts = [pack(text.encode("utf-8", "replace")) for text in batch.column("text").to_pylist()]
+        block = _block_of(batch.column("doc_id").fill_null(0).to_numpy(), blocks)
+        return pa.RecordBatch.from_arrays([pa.array(block), batch.column("doc_id"), pa.array(texts, pa.binary())],
+                                          names=["block", "doc_id", "text"])
+    return rows
 
 
 def _in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -100,7 +112,7 @@ def _starts(stretches: Stretches, which: np.ndarray) -> np.ndarray:
 
 
 _KEYS = "bucket int, docs array<long>, sizes array<int>, keys binary, more binary"
-_FOUND = "doc_id long, covered binary, open binary"
+_FOUND = "block int, docs array<long>, n_covered array<int>, n_open array<int>, covered binary, open binary"
 #: Bytes sent of a q-gram's hash, of a longer string's hash, and of a mark. A q-gram only leads to
 #: candidates, so fewer bytes do.
 SHORT, FULL, MARK = 6, 8, 1
@@ -153,8 +165,8 @@ def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, high
 
 
-def _reducer(level: int):
-    """Settles one bucket of keys; gives, per document, the hashes that are covered and those still open."""
+def _reducer(level: int, blocks: int):
+    """Settles one bucket of keys; gives, per block of documents, the hashes that are covered and those still open."""
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, sizes, keys, more = [], [], [], []
         for batch in batches:
@@ -176,20 +188,33 @@ def _reducer(level: int):
         else:  # stretches of level 2 pass through, covered ones with more = 1 and open ones with more = 2
             covered, open_, names = ((docs > low) & (more == 0)) | (more == 1), more == 2, keys
         used = np.flatnonzero(covered | open_)
-        used = used[np.argsort(docs[used], kind="stable")]
-        cuts = np.append(np.flatnonzero(np.append(True, np.diff(docs[used]) != 0)) if len(used) else [], len(used)).astype(int)
+        block = _block_of(docs[used], blocks)
+        order = np.lexsort((docs[used], block))
+        used, block = used[order], block[order]
         width = SHORT if level == 1 else FULL
-        rows = [(int(docs[part[0]]), _packed(names[part[covered[part]]], width), _packed(names[part[open_[part]]], width))
-                for part in (used[a:b] for a, b in zip(cuts, cuts[1:]))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))],
-            names=["doc_id", "covered", "open"])
+        rows = []
+        for part in np.split(np.arange(len(used)), np.flatnonzero(np.diff(block)) + 1) if len(used) else []:
+            at = used[part]
+            own, owner = np.unique(docs[at], return_inverse=True)
+            rows.append((int(block[part[0]]), own,
+                         *(np.bincount(owner[which[at]], minlength=len(own)).astype(np.int32) for which in (covered, open_)),
+                         *(_packed(names[at[which[at]]], width) for which in (covered, open_))))
+        kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+                                         names=["block", "docs", "n_covered", "n_open", "covered", "open"])
     return settle
 
 
-def _per_document(found: DataFrame) -> DataFrame:
-    """One row per document: lists of its covered and open hashes."""
-    return found.groupBy("doc_id").agg(F.collect_list("covered").alias("covered"), F.collect_list("open").alias("open"))
+def _per_document(found: pa.Table, name: str, width: int) -> dict[int, np.ndarray]:
+    """The hashes of column ``name`` for each document of a block."""
+    if not found.num_rows:
+        return {}
+    docs, sizes = (np.concatenate([x.values.to_numpy() for x in found.column(c)]) for c in ("docs", f"n_{name}"))
+    owner = np.repeat(docs, sizes)
+    order = np.argsort(owner, kind="stable")
+    hashes = np.concatenate([_numbers(data, width) for data in found.column(name).to_pylist()])[order]
+    own, first = np.unique(owner[order], return_index=True)
+    return dict(zip(own.tolist(), np.split(hashes, first[1:])))
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,25 +222,37 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A byte goes if a string of LENGTH bytes over it also starts in a document
     with a smaller id. Texts count as UTF-8; null and short ones stay as they
-    are. Ids must be unique and not null. An empty table gives an empty result.
+    are. Rows that share an id count as one document, each with its own result; rows
+    without an id stay as they are and cover nothing. An empty table gives an empty result.
     """
     texts = texts_of(documents, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BYTES_PER_BUCKET
-    packed = texts.mapInArrow(per_batch(_compress), "doc_id long, text binary")
-    dealt = packed.repartition(max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "doc_id")
+    buckets, blocks = 1 + size // BYTES_PER_BUCKET, 1 + size // BYTES_PER_BLOCK
+    dealt = (texts.mapInArrow(per_batch(_compress(blocks)), "block int, doc_id long, text binary")
+             .repartition(max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "block"))
+    none = np.zeros(0, np.uint64)
 
     def settled(keys: DataFrame, level: int) -> DataFrame:
-        return _per_document(keys.groupBy("bucket").applyInArrow(_reducer(level), _FOUND))
+        return keys.groupBy("bucket").applyInArrow(_reducer(level, blocks), _FOUND)
+
+    def with_texts(found: DataFrame, width: int, rows, schema: str) -> DataFrame:
+        """``rows`` of each block's documents: lists of ids, texts, and covered and open hashes."""
+        def block(own: pa.Table, answers: pa.Table) -> pa.Table:
+            covered, open_ = (_per_document(answers, name, width) for name in ("covered", "open"))
+            docs = own.column("doc_id").to_pylist()
+            return pa.Table.from_batches([rows(docs, own.column("text").to_pylist(), [covered.get(doc, none) for doc in docs],
+                                               [open_.get(doc, none) for doc in docs])])
+        return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(block, schema)
 
     def keys_of(level: int, choose):
-        def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            lists = [[np.concatenate([np.zeros(0, np.uint64), *(_numbers(y, SHORT if level == 2 else FULL) for y in x or ())])
-                      for x in batch.column(name).to_pylist()]
-                     if name in batch.schema.names else [None] * batch.num_rows for name in ("covered", "open")]
-            return _emit(buckets, level, [(doc, *choose(Stretches(text), *own)) for doc, text, *own in zip(
-                batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), *lists)])
-        return per_batch(rows, 1 << 23)
+        def rows(docs: list, texts: list, covered: list, open_: list) -> pa.RecordBatch:
+            return _emit(buckets, level, [(doc, *choose(Stretches(text), *own)) for doc, text, *own
+                                          in zip(docs, texts, covered, open_) if doc is not None])
+        return rows
+
+    def first_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nothing = [none] * batch.num_rows
+        return keys_of(1, grams)(*(batch.column(name).to_pylist() for name in ("doc_id", "text")), nothing, nothing)
 
     def grams(text: Stretches, covered, open_) -> tuple[np.ndarray, np.ndarray]:
         found = np.unique(text.grams)
@@ -232,14 +269,13 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         return np.concatenate([found, covered, open_]), np.repeat(
             np.arange(3, dtype=np.uint64), [len(found), len(covered), len(open_)])
 
-    def removed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def removed(docs: list, texts: list, *hashes: list) -> pa.RecordBatch:
         sizes, kept, spans = [], [], []
-        for value, *hashes in zip(*(batch.column(name).to_pylist() for name in ("text", "covered", "open"))):
+        for value, covered, open_ in zip(texts, *hashes):
             text = Stretches(value)
             sizes.append(len(text.data))
             edges = np.zeros(len(text.data) + 1, np.int64)
-            if hashes[0] and text.count:
-                covered, open_ = (np.concatenate(list(map(_numbers, own))) for own in hashes)
+            if len(covered) and text.count:
                 which = np.arange(len(text.first))
                 whole = text.whole(which)
                 starts = _starts(text, which[_in(whole, open_)])
@@ -250,14 +286,13 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             kept.append(text.data[~gone].tobytes())
             spans.append(np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).astype(np.int64))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.int64()))],
+            [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.int64()))],
             names=["doc_id", "n_bytes", "kept", "spans"])
 
-    first = settled(texts.mapInArrow(keys_of(1, grams), _KEYS), 1)
-    second = settled(dealt.join(first, "doc_id", "left").select("doc_id", "text", "open").mapInArrow(keys_of(2, stretches), _KEYS), 2)
-    third = settled(dealt.join(second, "doc_id", "left").mapInArrow(keys_of(3, strings), _KEYS), 3)
-    return dealt.join(third, "doc_id", "left").mapInArrow(
-        per_batch(removed), "doc_id long, n_bytes long, kept binary, spans array<long>")
+    first = settled(texts.mapInArrow(per_batch(first_keys, 1 << 23), _KEYS), 1)
+    second = settled(with_texts(first, SHORT, keys_of(2, stretches), _KEYS), 2)
+    third = settled(with_texts(second, FULL, keys_of(3, strings), _KEYS), 3)
+    return with_texts(third, FULL, removed, "doc_id long, n_bytes long, kept binary, spans array<long>")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
