@@ -24,6 +24,7 @@ REJECTED_BELOW = 0.5
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped``; documents without an id always stay."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

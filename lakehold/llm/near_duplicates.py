@@ -149,7 +149,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``component_id`` is the smallest id reachable over links, ``kept`` marks the
     document that has it. Null and blank texts have no shingles and are linked
-    with nothing. Ids must be unique; further columns of the input are ignored.
+    with nothing. Rows that share an id and a text get the same result. A row without an
+    id joins the component of an exact copy that has one; otherwise it is linked with nothing,
+    has no ``component_id`` and is kept. Further columns of the input are ignored.
     An empty table gives an empty result.
     """
     texts = texts_of(documents, id_col, text_col)
@@ -193,7 +195,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         found, "class_id", "left")
     component = F.coalesce("component_id", "class_id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
-                         (component == F.col("doc_id")).alias("kept"))
+                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
