@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, also edited or paraphrased ones.
 
-Every item is sought by its rare word n-grams: n-grams are counted over all
-documents, and the rarer ones become seeds. Where a document holds a seed, the
-passage around it is aligned with the item by the Smith-Waterman algorithm on
-words, which bears replaced, dropped and added words.
+Every item is sought by its word n-grams, the seeds. Where a document holds one,
+the passage around it is aligned with the item by the Smith-Waterman algorithm on
+words, which bears replaced, dropped and added words. Whether a document holds an
+item thus depends on these two texts alone.
 """
 
 from __future__ import annotations
@@ -73,15 +73,27 @@ class Items:
         found = np.flatnonzero(self.seeds[at] == grams)
         return words, found, at[found]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Drop, from each item, the n-grams that more documents hold than its median one."""
-        by_item: dict[int, list[int]] = defaultdict(list)
-        for seed, places in self.places.items():
-            for item, _ in places:
-                by_item[item].append(counts.get(seed, 0))
-        most = {item: np.median(own) for item, own in by_item.items()}
-        self.places = {seed: kept for seed, places in self.places.items()
-                       if (kept := [p for p in places if counts.get(seed, 0) <= most[p[0]]])}
+
+def _passages(starts: set[int], size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of words that hold every contaminating alignment of an item of ``size`` words.
+
+    ``starts`` are the places where the item would begin, by its seeds. As each
+    added word costs EDIT, such an alignment adds at most ``size`` words.
+    """
+    low = high = None
+    for start in sorted(starts):
+        if high is not None and start - size > high:
+            yield low, high
+            low = None
+        low, high = max(0, start - size) if low is None else low, start + 2 * size
+    yield low, high
+
+
+def _may_match(item: np.ndarray, passage: np.ndarray) -> bool:
+    """False if no part of the passage has enough of the item's words for a contaminating alignment."""
+    shared = np.concatenate([[0], np.cumsum(np.isin(passage, item))])
+    span = min(2 * len(item), len(passage))
+    return (shared[span:] - shared[:len(shared) - span]).max() >= CONTAMINATED * len(item)
 
 
 def _matches(items: Items, text: str, align) -> Iterator[tuple[int, float, int]]:
@@ -92,14 +104,12 @@ def _matches(items: Items, text: str, align) -> Iterator[tuple[int, float, int]]
         for item, place in items.places.get(seed, ()):
             starts[item].add(at - place)
     for item, offsets in starts.items():
-        size, best, until = len(items.words[item]), (0.0, 0), None
-        for start in sorted(offsets):
-            if until is not None and start <= until:
-                continue  # the window of the last start covers it
-            until = start + size // 4
-            low = max(0, start - size // 4 - 2)
-            score, end = align(item, words[low:start + size + size // 2 + 2].tobytes())
-            best = max(best, (score / size, low + end))
+        size, best = len(items.words[item]), (0.0, 0)
+        for low, high in _passages(offsets, size):
+            passage = words[low:high]
+            if _may_match(items.words[item], passage):
+                score, end = align(item, passage.tobytes())
+                best = max(best, (score / size, low + end))
         if best[0] >= CONTAMINATED:
             yield item, *best
 
@@ -110,8 +120,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     ``score`` is the best alignment as a share of a full match, ``last_word``
     counts the words up to its end. Clean documents have no row, nor have null
-    and empty texts. Items of fewer than SEED_WORDS words are not sought. Rows
-    that repeat an id count as one; empty tables give an empty result.
+    and empty texts. Of an edited copy, SEED_WORDS words in a row must be left;
+    items of fewer words are not sought. Rows that repeat an id count as one;
+    empty tables give an empty result.
     """
     spark = documents.sparkSession
     texts = texts_of(documents, id_col, text_col)
@@ -129,21 +140,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def _search(texts: DataFrame, items: Items) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    every = context.broadcast(items)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        held = [np.unique(every.value.find(text)[2]) for text in batch.column("text").to_pylist()]
-        seeds, documents = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(documents)], names=["seed", "documents"])
-
-    counts = (texts.mapInArrow(per_batch(count), "seed long, documents long").groupBy("seed")
-              .agg(F.sum("documents").alias("documents")).collect())  # at most one row per n-gram of the block
-    items.keep_rare({row.seed: row.documents for row in counts})
-    rare = context.broadcast(items)
+    every = texts.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = rare.value
+        block = every.value
         align = lru_cache(100_000)(lambda item, passage: alignment(block.words[item], np.frombuffer(passage, np.int64)))
 
         def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
