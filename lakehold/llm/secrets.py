@@ -107,7 +107,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per kind, all spans, and how many are live or copied examples."""
     documents = read_table(spark, folder, "documents")
     every = documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = every.join(spans_by_document(documents), ["doc_id", "text_hash"], "left").withColumn(
+    spans = spans_by_document(documents).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "spans")
+    found = every.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left").withColumn(
         "spans", F.coalesce("spans", F.array()))
     names = F.array(*(F.lit(kind) for kind, _, _ in KINDS))
     base = F.filter("spans", lambda x: x["kind"] < ORDER["opaque"])
