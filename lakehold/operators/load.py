@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.operators.ingest import classify_lines, validate_lines
-from lakehold.operators.store import TableStore
+from lakehold.operators.store import Staged, TableStore, log_rows
 from lakehold.sources.feeds import FEEDS, MAX_ERRORS, TEXT_LIMIT, Feed
 
 BRONZE = "bronze"
@@ -89,18 +89,20 @@ def new_run_id() -> str:
 
 
 def full_refresh(store: TableStore, lines: DataFrame, feed: Feed, run_id: str | None = None,
-                 max_errors: int = MAX_ERRORS, text_limit: int = TEXT_LIMIT) -> dict:
+                 max_errors: int = MAX_ERRORS, text_limit: int = TEXT_LIMIT, append: bool = False) -> dict:
     """Replace bronze ``feed.table`` with the feed's loadable lines; returns its audit row.
 
     Raises :class:`TooManyRejects` after recording the failure when the feed
-    has more than ``max_errors`` rejected lines.
+    has more than ``max_errors`` rejected lines. A failed feed leaves its table
+    empty. With ``append``, the lines are added to the table instead, and a
+    failed feed leaves it as it was.
     """
     run_id = run_id or new_run_id()
     started = _now()
     row = dict(run_id=run_id, seq=feed.seq, system=feed.system, table_name=feed.table,
                started_at=started, error_condition=None, error_state=None, error_message=None)
     try:
-        loaded, rejected = _stage_and_commit(store, lines, feed, max_errors, text_limit)
+        loaded, rejected = _stage_and_commit(store, lines, feed, max_errors, text_limit, append)
     except TooManyRejects as exc:
         row.update(status="failed", rows_loaded=0, rows_rejected=exc.args[1],
                    error_condition=exc.condition, error_state=exc.state,
@@ -108,7 +110,8 @@ def full_refresh(store: TableStore, lines: DataFrame, feed: Feed, run_id: str |
         _finish(store, row)
         raise
     except Exception as exc:
-        store.write_empty(BRONZE, feed.table, feed.schema)
+        if not append:
+            store.write_empty(BRONZE, feed.table, feed.schema)
         row.update(status="failed", rows_loaded=0, rows_rejected=None,
                    error_message=str(exc), **_error_fields(exc))
         _finish(store, row)
@@ -128,11 +131,11 @@ def _finish(store: TableStore, row: dict) -> None:
     row["ended_at"] = _now()
     row["duration_s"] = whole_seconds(row["started_at"], row["ended_at"])
     record = [tuple(row.get(f.name) for f in AUDIT_SCHEMA)]
-    store.append(AUDIT_LOG, store.spark.createDataFrame(record, AUDIT_SCHEMA).coalesce(1))
+    store.append(AUDIT_LOG, log_rows(store.spark, record, AUDIT_SCHEMA))
 
 
 def _stage_and_commit(store: TableStore, lines: DataFrame, feed: Feed, max_errors: int,
-                      text_limit: int) -> tuple[int, int]:
+                      text_limit: int, append: bool) -> tuple[int, int]:
     classified = classify_lines(lines, feed, text_limit)
     ok = F.col("reason").isNull()
     staged = classified.select(
@@ -153,25 +156,30 @@ def _stage_and_commit(store: TableStore, lines: DataFrame, feed: Feed, max_error
     staged.write.partitionBy("_loaded").parquet(path)
     loaded, rejected = int(counts.get["loaded"]), int(counts.get["rejected"])
 
-    if rejected:
-        store.commit(QUARANTINE, feed.table, version, f"{path}/_loaded=false", rejected,
-                     REJECT_SCHEMA)
-    else:
-        store.commit(QUARANTINE, feed.table, version, None, 0, REJECT_SCHEMA)
+    quarantine = Staged(QUARANTINE, feed.table, version, f"{path}/_loaded=false" if rejected else None, rejected,
+                        REJECT_SCHEMA)
     if rejected > max_errors:
-        store.write_empty(BRONZE, feed.table, feed.schema)
+        store.commit(quarantine, *([] if append else [store.empty(BRONZE, feed.table, feed.schema)]))
         raise TooManyRejects(
             f"{feed.file_name}: {rejected} lines could not be loaded "
-            f"(limit {max_errors}); table {feed.table} left empty", rejected)
-    table_path = f"{path}/_loaded=true" if loaded else None
-    store.commit(BRONZE, feed.table, version, table_path, loaded, feed.schema)
+            f"(limit {max_errors}); table {feed.table} {'unchanged' if append else 'left empty'}", rejected)
+    if not append:
+        table = Staged(BRONZE, feed.table, version, f"{path}/_loaded=true" if loaded else None, loaded, feed.schema)
+        store.commit(quarantine, table)
+    elif loaded:
+        store.commit(quarantine, store.extended(BRONZE, feed.table, f"{path}/_loaded=true", loaded, feed.schema))
+    else:
+        store.commit(quarantine)
     return loaded, rejected
 
 
-def define_tables(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Make every feed's bronze table exist, empty, with its declared columns."""
-    for feed in feeds:
-        store.write_empty(BRONZE, feed.table, feed.schema)
+def define_tables(store: TableStore, feeds: Sequence[Feed] = FEEDS,
+                  schemas: Mapping[str, T.StructType] | None = None) -> None:
+    """Make every feed's bronze table exist, empty, whatever it held.
+
+    Columns are those that the feed declares, or those in ``schemas`` by table.
+    """
+    store.commit(*(store.empty(BRONZE, feed.table, (schemas or {}).get(feed.table, feed.schema)) for feed in feeds))
 
 
 def truncate(store: TableStore, feed: Feed) -> None:
@@ -193,12 +201,13 @@ def bulk_append(store: TableStore, lines: DataFrame, feed: Feed,
 
 
 def load_bronze(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEEDS,
-                raise_on_error: bool = False, max_errors: int = MAX_ERRORS) -> str:
+                raise_on_error: bool = False, max_errors: int = MAX_ERRORS, append: bool = False) -> str:
     """Refresh every feed in order, stopping at the first failure; returns the run id.
 
     Feeds after a failure are recorded as ``skipped`` and their tables are
     left as they were. The failure is recorded in the audit; it is raised
-    only when ``raise_on_error`` is set.
+    only when ``raise_on_error`` is set. With ``append``, rows are added to the
+    tables instead of replacing them (see :func:`full_refresh`).
     """
     run_id = new_run_id()
     started = _now()
@@ -210,13 +219,13 @@ def load_bronze(store: TableStore, lines: DataFrame, feeds: Sequence[Feed] = FEE
                                 rows_rejected=None, started_at=_now()))
             continue
         try:
-            full_refresh(store, lines, feed, run_id, max_errors)
+            full_refresh(store, lines, feed, run_id, max_errors, append=append)
         except Exception as exc:
             failure = exc
     ended = _now()
     batch = [(run_id, "failed" if failure else "loaded", len(feeds), started, ended,
               whole_seconds(started, ended))]
-    store.append(BATCH_LOG, store.spark.createDataFrame(batch, BATCH_SCHEMA).coalesce(1))
+    store.append(BATCH_LOG, log_rows(store.spark, batch, BATCH_SCHEMA))
     if failure is not None and raise_on_error:
         raise failure
     return run_id
@@ -263,6 +272,5 @@ def quarantine_rejects(store: TableStore, lines: DataFrame, feeds: Sequence[Feed
     version, path = store.new_version_path("staging", name)
     staged.write.partitionBy("_loaded").parquet(path)
     rows = int(counts.get["rejected"])
-    store.commit(QUARANTINE, name, version, f"{path}/_loaded=false" if rows else None, rows,
-                 REJECT_SCHEMA)
+    store.commit(Staged(QUARANTINE, name, version, f"{path}/_loaded=false" if rows else None, rows, REJECT_SCHEMA))
     return store.read(QUARANTINE, name)

@@ -61,14 +61,15 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> Da
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, running: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total ``order``.
 
     ``order`` must be a total order (end it with a unique key). Rows are
     range-partitioned on the order, sorted within each range and numbered
     there; each range is then offset by the sizes of the ranges before it.
     The partitioned rows are checkpointed to shared storage so both passes
-    see the same ranges.
+    see the same ranges. ``running`` names a column of whole numbers, whose
+    sum up to and including each row is added as ``running_<column>``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -80,13 +81,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
               .checkpoint(eager=True))
     # Record number inside the partition: the id's low 33 bits.
     ranged = ranged.withColumn("_idx", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    summed = F.coalesce(F.sum(running) if running else F.lit(0), F.lit(0)).cast("long")
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), summed.alias("_sum"))
     # One row per partition: a bounded table, safe to number in one window and broadcast.
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1)
-                        .cast("long"))
-            .drop("_part", "_row", "_idx", "_offset"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.sum("_size").over(before).alias("_offset"), F.sum("_sum").over(before).alias("_start"))
+    out = (ranged.join(F.broadcast(offsets), "_part")
+           .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1).cast("long")))
+    if running:
+        within = F.sum(running).over(Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0))
+        out = out.withColumn(f"running_{running}", (F.coalesce("_start", F.lit(0)) + F.coalesce(within, F.lit(0))).cast("long"))
+    return out.drop("_part", "_row", "_idx", "_offset", "_start")

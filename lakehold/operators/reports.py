@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.dates import AS_OF, completed_years, month_start
 from lakehold.functions.text import UNKNOWN
-from lakehold.operators.ranking import global_position
+from lakehold.operators.ranking import Order, global_position, pick_first, sortable
 from lakehold.operators.sketches import approx_distinct_by
 from lakehold.session import checkpoint_dir
 from lakehold.operators.star import UNKNOWN_KEY
@@ -541,3 +541,75 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
              F.col("_q")[0].cast("double").alias("q50"),
              F.col("_q")[1].cast("double").alias("q90"),
              F.col("_q")[2].cast("double").alias("q99"))
+
+
+def product_abc_classes(report: DataFrame) -> DataFrame:
+    """Products in order of sales: A while those before them make up under 80% of all, then B up to 95%, then C.
+
+    Takes a :func:`product_report`. Sums and limits are whole numbers, so a
+    product exactly on a limit falls on its right side.
+    """
+    ranked = global_position(report.select("product_number", "total_sales"),
+                             [F.col("total_sales").desc(), F.col("product_number")], "rank", running="total_sales")
+    total = report.agg(F.coalesce(F.sum("total_sales"), F.lit(0)).cast("decimal(38,0)").alias("all")).scalar()
+    running = F.col("running_total_sales")
+    before = (running - F.col("total_sales")).cast("decimal(25,0)") * 100
+    placed = ranked.withColumn("_all", total)
+    return placed.select(
+        "product_number", "rank", "total_sales",
+        (running / F.nullif(F.col("_all").cast("double"), F.lit(0.0))).alias("cumulative_share"),
+        F.when(before < F.col("_all") * 80, "A").when(before < F.col("_all") * 95, "B").otherwise("C").alias("abc_class"))
+
+
+def next_category_purchases(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """How often a purchase in one category is followed by each category on the customer's next purchase day.
+
+    Lines are first reduced to the categories of each customer and day, of which
+    there are few, so a customer with very many lines is small before the days
+    are put in order.
+    """
+    bought = (_with_dims(fact, None, products, product_cols=["category"])
+              .where((F.col("customer_key") != UNKNOWN_KEY) & F.col("order_date").isNotNull())
+              .groupBy("customer_key", "order_date").agg(F.collect_set(F.struct("category")).alias("categories")))
+    steps = bought.withColumn("next", F.lead("categories").over(
+        Window.partitionBy("customer_key").orderBy("order_date"))).where(F.col("next").isNotNull())
+    # Besides each later category, a row without one counts the steps that start in a category.
+    pairs = (steps.select("customer_key", "next", F.explode("categories").alias("from"))
+             .select("customer_key", "from", F.explode(F.concat("next", F.array(F.lit(None)))).alias("to"))
+             .groupBy("customer_key", "from", "to").agg(F.count(F.lit(1)).alias("steps"))
+             .groupBy("from", "to").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("customers")))
+    started = F.max(F.when(F.col("to").isNull(), F.col("steps"))).over(Window.partitionBy("from"))
+    return pairs.withColumn("started", started).where(F.col("to").isNotNull()).select(
+        F.col("from.category").alias("from_category"), F.col("to.category").alias("to_category"),
+        "steps", "customers", (F.col("steps") / F.col("started")).alias("share"))
+
+
+def margin_at_sale_cost(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales and margin per product and order year, at the cost valid on each line's day.
+
+    Takes cleansed sales lines and product versions. The cost is that of the
+    latest version started by that day; its end date doesn't matter. Lines are
+    first summed by product and day, which all share a cost, so a product with a
+    large share of lines brings no more rows to the join than it has days.
+    """
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = sales.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"), _sum_long("sls_sales").alias("sales"), F.count_if(whole).alias("whole"),
+        F.sum(F.when(whole, F.col("sls_sales"))).alias("whole_sales"),
+        F.sum(F.when(whole, F.col("sls_quantity"))).alias("whole_quantity"))
+    started = versions.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+    costs = pick_first(
+        started.select("prd_key", F.to_date("prd_start_dt").alias("valid_from"), "prd_start_dt", "prd_id", "prd_cost"),
+        ["prd_key", "valid_from"],
+        [Order(sortable("prd_start_dt", "timestamp_ntz"), descending=True), Order("prd_id", descending=True),
+         Order("prd_cost", descending=True)]).select(
+        "prd_key", "valid_from", "prd_cost",
+        F.lead("valid_from").over(Window.partitionBy("prd_key").orderBy("valid_from")).alias("valid_until"))
+    day = F.col("sls_order_dt")
+    costed = days.join(costs, (F.col("sls_prd_key") == F.col("prd_key")) & (day >= F.col("valid_from"))
+                       & (F.col("valid_until").isNull() | (day < F.col("valid_until"))), "left")
+    known = F.col("prd_cost").isNotNull() & (F.col("whole") > 0)
+    return costed.groupBy(F.col("sls_prd_key").alias("product_number"), F.year(day).alias("order_year")).agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"),
+        F.coalesce(F.sum(F.when(known, F.col("whole"))), F.lit(0)).alias("costed_lines"),
+        F.sum(F.when(known, F.col("whole_sales") - F.col("whole_quantity") * F.col("prd_cost"))).alias("margin"))

@@ -7,12 +7,12 @@ one-row commit record is appended to the warehouse's commit log after the
 write succeeded. Readers resolve a table through the log, so a stopped job
 leaves nothing visible and a rerun needs no cleanup.
 
-The commit log is a Parquet table per warehouse table; appending one small
-file is the commit, and a reader lists only that table's log. A store also
-remembers the commits it made itself, so a job that writes a table and reads
-it back does not look it up again. Old versions are kept (they are the
-table's history); removing them is an operational choice left to the owner
-of the storage. One writer per warehouse is assumed.
+The commit log is a Parquet table; appending one small file is the commit.
+A file may hold the records of several tables, which then change together: a
+reader sees all of them or none. A store reads the log once and remembers the
+commits it makes itself. Old versions are kept and stay readable (they are the
+table's history); removing them is an operational choice left to the owner of
+the storage. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,71 +53,110 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return None
 
 
+def log_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows for a log; as an Arrow table, they need no job of their own to be written."""
+    columns = zip(*rows)
+    return spark.createDataFrame(pa.table({name: list(column) for name, column in zip(schema.fieldNames(), columns)}), schema)
+
+
+class Staged(NamedTuple):
+    """A written version of a table that nobody sees until it is committed."""
+
+    layer: str
+    name: str
+    version: str
+    path: str | None
+    rows: int
+    schema: T.StructType
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``, grouped by layer."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._committed: dict[tuple[str, str], dict] = {}
+        self._committed: dict[tuple[str, str], dict] | None = None
 
-    def log_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/_commits/{layer}/{name}"
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
 
     def new_version_path(self, layer: str, name: str) -> tuple[str, str]:
         version = _new_version()
         return version, f"{self.root}/{layer}/{name}/v={version}"
 
-    def commit(self, layer: str, name: str, version: str, path: str | None, rows: int,
-               schema: T.StructType) -> None:
-        """Make ``path`` the current contents of ``layer.name``; ``None`` means empty."""
-        record = (layer, name, version, path, int(rows), schema.json(),
-                  dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([record], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.log_path(layer, name)))
-        self._committed[(layer, name)] = dict(zip(COMMIT_SCHEMA.fieldNames(), record))
+    def commit(self, *tables: Staged) -> None:
+        """Make these versions the current contents of their tables, all at once; a ``None`` path means empty."""
+        current = self._tables()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        records = [(t.layer, t.name, t.version, t.path, int(t.rows), t.schema.json(), now) for t in tables]
+        log_rows(self.spark, records, COMMIT_SCHEMA).write.mode("append").parquet(self.log_path)
+        for record in records:
+            current[record[:2]] = dict(zip(COMMIT_SCHEMA.fieldNames(), record))
 
     def write(self, layer: str, name: str, df: DataFrame) -> int:
         """Write ``df`` as the new contents of ``layer.name``; returns its row count."""
-        version, path, rows = self.stage(layer, name, df)
-        self.commit(layer, name, version, path, rows, df.schema)
-        return rows
+        staged = self.stage(layer, name, df)
+        self.commit(staged)
+        return staged.rows
 
-    def stage(self, layer: str, name: str, df: DataFrame) -> tuple[str, str, int]:
-        """Write ``df`` as a version of ``layer.name`` that ``commit`` can publish; version, path, rows."""
+    def stage(self, layer: str, name: str, df: DataFrame) -> Staged:
+        """Write ``df`` as a version of ``layer.name`` that ``commit`` can publish."""
         version, path = self.new_version_path(layer, name)
         observed = Observation(f"rows_{layer}_{name}_{version}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return version, path, int(observed.get["rows"])
+        return Staged(layer, name, version, path, int(observed.get["rows"]), df.schema)
+
+    def empty(self, layer: str, name: str, schema: T.StructType) -> Staged:
+        """A version of ``layer.name`` without rows."""
+        return Staged(layer, name, _new_version(), None, 0, schema)
 
     def write_empty(self, layer: str, name: str, schema: T.StructType) -> None:
         """Make ``layer.name`` an empty table with ``schema``."""
-        self.commit(layer, name, _new_version(), None, 0, schema)
-
-    def _current(self, layer: str, name: str):
-        if (layer, name) in self._committed:
-            return self._committed[(layer, name)]
-        log = read_if_written(self.spark, self.log_path(layer, name), COMMIT_SCHEMA)
-        if log is None:
-            return None
-        latest = log.agg(F.max(F.struct("committed_at", "version", "path", "rows",
-                                         "schema_json")).alias("c")).first()["c"]
-        if latest is None:
-            return None
-        current = latest.asDict()
-        self._committed[(layer, name)] = current
-        return current
+        self.commit(self.empty(layer, name, schema))
+
+    def adopted(self, layer: str, name: str, path: str, schema: T.StructType) -> Staged:
+        """A version of ``layer.name`` made of Parquet files that lie elsewhere; nothing is copied."""
+        return Staged(layer, name, _new_version(), path, self.spark.read.schema(schema).parquet(path).count(), schema)
+
+    def _log(self) -> DataFrame | None:
+        return read_if_written(self.spark, self.log_path, COMMIT_SCHEMA)
+
+    def _tables(self) -> dict[tuple[str, str], dict]:
+        """The latest record of every table."""
+        if self._committed is None:
+            log = self._log()
+            latest = [] if log is None else log.groupBy("layer", "table_name").agg(F.max(F.struct(
+                "committed_at", "version", "path", "rows", "schema_json")).alias("c")).collect()
+            self._committed = {(r["layer"], r["table_name"]): r["c"].asDict() for r in latest}
+        return self._committed
+
+    def _current(self, layer: str, name: str) -> dict | None:
+        return self._tables().get((layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return self._current(layer, name) is not None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The committed contents of ``layer.name``."""
-        current = self._current(layer, name)
-        if current is None:
-            raise LookupError(f"table {layer}.{name} has never been written under {self.root}")
-        schema = T.StructType.fromJson(json.loads(current["schema_json"]))
-        paths = self._paths(current)
+    def version(self, layer: str, name: str) -> str:
+        """Name of the current version, with which ``read`` finds it again later."""
+        return self._record(layer, name, None)["version"]
+
+    def _record(self, layer: str, name: str, version: str | None) -> dict:
+        found = self._current(layer, name)
+        if found is not None and version not in (None, found["version"]):
+            one = (F.col("layer") == layer) & (F.col("table_name") == name) & (F.col("version") == version)
+            found = next((r.asDict() for r in self._log().where(one).collect()), None)
+        if found is None:
+            raise LookupError(f"table {layer}.{name} has never been written under {self.root}"
+                              + (f" as version {version}" if version else ""))
+        return found
+
+    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame:
+        """The committed contents of ``layer.name``, now or as of an earlier version."""
+        record = self._record(layer, name, version)
+        schema = T.StructType.fromJson(json.loads(record["schema_json"]))
+        paths = self._paths(record)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -128,23 +169,22 @@ class TableStore:
             return []
         return json.loads(path) if path.startswith("[") else [path]
 
-    def append_rows(self, layer: str, name: str, df: DataFrame) -> int:
-        """Add ``df``'s rows to ``layer.name``, keeping its rows and any repeats.
+    def extended(self, layer: str, name: str, path: str, rows: int, schema: T.StructType) -> Staged:
+        """A version of ``layer.name`` with the files at ``path`` added; what is there is not copied.
 
-        The new rows go to a folder of their own; the new version lists the
-        previous folders plus that one, so nothing already written is copied.
+        ``schema`` counts only if the table is new.
         """
         current = self._current(layer, name)
-        version, path = self.new_version_path(layer, name)
-        observed = Observation(f"append_{layer}_{name}_{version}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        added = int(observed.get["rows"])
-        before = self._paths(current) if current is not None else []
-        total = (int(current["rows"]) if current is not None else 0) + added
-        schema = (T.StructType.fromJson(json.loads(current["schema_json"]))
-                  if current is not None else df.schema)
-        self.commit(layer, name, version, json.dumps(before + [path]), total, schema)
-        return added
+        if current is None:
+            return Staged(layer, name, _new_version(), path, rows, schema)
+        return Staged(layer, name, _new_version(), json.dumps([*self._paths(current), path]), int(current["rows"]) + rows,
+                      T.StructType.fromJson(json.loads(current["schema_json"])))
+
+    def append_rows(self, layer: str, name: str, df: DataFrame) -> int:
+        """Add ``df``'s rows to ``layer.name``, keeping its rows and any repeats; returns how many."""
+        new = self.stage(layer, name, df)
+        self.commit(self.extended(layer, name, new.path, new.rows, new.schema))
+        return new.rows
 
     def rows(self, layer: str, name: str) -> int:
         current = self._current(layer, name)

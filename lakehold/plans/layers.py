@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakehold.operators import cleanse, star
 from lakehold.sources.feeds import BRONZE_TABLES
@@ -47,6 +48,11 @@ BRONZE_SCHEMAS = {
 }
 
 
+def bronze_schema(table: str) -> T.StructType:
+    """The declared layout of one bronze table."""
+    return T.StructType.fromDDL(BRONZE_SCHEMAS[table])
+
+
 def read_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One bronze table stored as ``<folder>/<table>.parquet``, read with its declared layout."""
     return spark.read.schema(BRONZE_SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")

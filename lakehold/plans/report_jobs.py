@@ -121,6 +121,24 @@ def sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_by_product_line(s.fact_sales, s.dim_product)
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's place in the order of sales, its cumulative share and its class A, B or C."""
+    s = _star(spark, folder)
+    return R.product_abc_classes(R.product_report(s.fact_sales, s.dim_product))
+
+
+def next_category_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categories customers buy on the purchase day after one in each category."""
+    s = _star(spark, folder)
+    return R.next_category_purchases(s.fact_sales, s.dim_product)
+
+
+def margin_at_sale_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin per product and order year at the cost valid when each line was ordered."""
+    silver = _star(spark, folder).silver
+    return R.margin_at_sale_cost(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
 def sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units, margin and category share per category and subcategory."""
     s = _star(spark, folder)
@@ -443,3 +461,41 @@ FROM (SELECT coalesce(category, 'Unknown') AS category, coalesce(subcategory, 'U
              CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
              CAST(sum(sales_amount - CAST(quantity AS BIGINT) * cost) AS BIGINT) AS margin
       FROM fact_sales JOIN dim_product USING (product_key) GROUP BY 1, 2) x""")
+
+PRODUCT_ABC_CLASSES_SQL = over_star("""
+SELECT product_number, rank, total_sales, running / nullif(CAST(everything AS DOUBLE), 0) AS cumulative_share,
+       CASE WHEN 100 * (running - total_sales) < 80 * everything THEN 'A'
+            WHEN 100 * (running - total_sales) < 95 * everything THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT *, row_number() OVER o AS rank, sum(total_sales) OVER o AS running, sum(total_sales) OVER () AS everything
+      FROM (SELECT p.product_number, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS total_sales
+            FROM dim_product p LEFT JOIN fact_sales f USING (product_key) WHERE product_key <> -1
+            GROUP BY p.product_key, p.product_number)
+      WINDOW o AS (ORDER BY total_sales DESC, product_number ROWS UNBOUNDED PRECEDING))""")
+
+NEXT_CATEGORY_PURCHASES_SQL = over_star("""
+SELECT e.category AS from_category, l.category AS to_category, count(*) AS steps,
+       count(DISTINCT e.customer_key) AS customers, count(*) / any_value(s.n) AS share
+FROM (SELECT DISTINCT customer_key, order_date, category FROM fact_sales JOIN dim_product USING (product_key)
+      WHERE customer_key <> -1 AND order_date IS NOT NULL) e
+JOIN (SELECT customer_key, order_date, lead(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS next_date
+      FROM (SELECT DISTINCT customer_key, order_date FROM fact_sales WHERE order_date IS NOT NULL)) d
+  ON e.customer_key = d.customer_key AND e.order_date = d.order_date
+JOIN (SELECT DISTINCT customer_key, order_date, category FROM fact_sales JOIN dim_product USING (product_key)) l
+  ON l.customer_key = d.customer_key AND l.order_date = d.next_date
+JOIN (SELECT category, count(*) AS n FROM (
+        SELECT DISTINCT f.customer_key, f.order_date, category FROM fact_sales f JOIN dim_product USING (product_key)
+        JOIN (SELECT customer_key, max(order_date) AS last_date FROM fact_sales GROUP BY 1) m
+          ON f.customer_key = m.customer_key AND f.order_date < m.last_date WHERE f.customer_key <> -1)
+      GROUP BY 1) s ON s.category IS NOT DISTINCT FROM e.category
+GROUP BY 1, 2""")
+
+MARGIN_AT_SALE_COST_SQL = over_star("""
+SELECT sls_prd_key AS product_number, CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS lines,
+       CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS total_sales,
+       count(sls_sales - sls_quantity * cost) AS costed_lines,
+       CAST(sum(sls_sales - sls_quantity * cost) AS BIGINT) AS margin
+FROM (SELECT s.*, (SELECT prd_cost FROM silver_crm_prd_info p
+                   WHERE p.prd_key = s.sls_prd_key AND CAST(p.prd_start_dt AS DATE) <= s.sls_order_dt
+                   ORDER BY prd_start_dt DESC, prd_id DESC NULLS LAST, prd_cost DESC NULLS LAST LIMIT 1) AS cost
+      FROM silver_crm_sales_details s)
+GROUP BY 1, 2""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from lakehold.plans import bronze_jobs as B
+from lakehold.plans import history_jobs as H
 from lakehold.plans import quality_jobs as Q
 from lakehold.plans import report_jobs as R
 from lakehold.plans import warehouse_jobs as W
@@ -80,6 +81,12 @@ PAIRS = {
     "customer_order_gaps": (R.customer_order_gaps, R.CUSTOMER_ORDER_GAPS_SQL),
     "order_size_distribution": (R.order_size_distribution, R.ORDER_SIZE_DISTRIBUTION_SQL),
     "product_price_spread": (R.product_price_spread, R.PRODUCT_PRICE_SPREAD_SQL),
+    "product_abc_classes": (R.product_abc_classes, R.PRODUCT_ABC_CLASSES_SQL),
+    "next_category_purchases": (R.next_category_purchases, R.NEXT_CATEGORY_PURCHASES_SQL),
+    "margin_at_sale_cost": (R.margin_at_sale_cost, R.MARGIN_AT_SALE_COST_SQL),
+    "load_history": (H.load_history, H.FEED_HISTORY_SQL),
+    "load_batches": (H.load_batches, H.RUN_OUTCOMES_SQL),
+    "build_silver": (W.build_silver, W.SILVER_ROW_COUNTS_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
@@ -99,7 +106,8 @@ ODD = {
     "rfm_scores", "customer_order_gaps", "product_price_spread", "sales_growth_monthly",
     "customer_cohorts", "top_products_per_category", "product_report", "top_products_by_sales",
     "bottom_products_by_sales", "key_metrics_rollup", "sales_by_category_year", "sales_by_product_line",
-    "sales_by_subcategory", "build_gold", "data_dictionary",
+    "sales_by_subcategory", "build_gold", "data_dictionary", "product_abc_classes", "next_category_purchases",
+    "margin_at_sale_cost", "load_history", "load_batches", "build_silver",
 }
 
 CASES = [(name, folder) for name in sorted(PAIRS) for folder in FOLDERS
