@@ -7,6 +7,8 @@ warehouse named by the session (see :mod:`lakehold.session`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from lakehold.operators.store import TableStore
 from lakehold.plans.load_sql import feed_rows_sql, line_outcomes_sql, rejected_lines_sql
 from lakehold.session import warehouse_root
 from lakehold.sources.feeds import FEEDS, feed
-from lakehold.sources.landing import read_landed_files, read_landing_table
+from lakehold.sources.landing import read_landed_files, read_landed_parts, read_landing_table
 from lakehold.streaming.landing_validation import LandingValidation
 
 
@@ -170,13 +172,36 @@ def load_bronze_from_files(spark: SparkSession, landing_root: str, warehouse_roo
                            encoding: str = "UTF-8") -> DataFrame:
     """Batch-load the six feeds from delivery files under ``landing_root``; returns the audit.
 
-    ``encoding`` names the files' character set, for example ``ISO-8859-1``
-    for extracts from systems that write a legacy single-byte code page
-    (other Java code pages such as ``windows-1252`` need
-    ``spark.sql.legacy.javaCharsets``); text is decoded while the files are
-    scanned.
+    ``encoding`` names the files' character set, for example ``ISO-8859-2``
+    or ``windows-1252`` for extracts from systems that write a legacy
+    single-byte code page; text is decoded while the files are scanned.
     """
     store = TableStore(spark, warehouse_root_path)
     lines = read_landed_files(spark, landing_root, FEEDS, encoding=encoding)
     run_id = load_bronze(store, lines)
     return audit_rows(store, run_id)
+
+
+def load_encoded_parts(store: TableStore, roots: Mapping[str, str]) -> DataFrame:
+    """Load each feed from files in parts of several encodings; one row per file.
+
+    ``roots`` maps each part's root to its encoding. Feeds load on their own,
+    whether or not others fail. ``letters`` lists the non-ASCII characters that
+    reached the table, which shows at a glance whether a part was misread.
+    """
+    lines, rows = read_landed_parts(store.spark, roots), None
+    for source in FEEDS:
+        try:
+            audit = full_refresh(store, lines.where(F.col("file_name") == source.file_name), source)
+            status, loaded, rejected = audit["status"], audit["rows_loaded"], audit["rows_rejected"]
+        except TooManyRejects as failure:
+            status, loaded, rejected = "failed", 0, failure.args[1]
+        text = F.concat_ws("", *(name for name, kind in source.columns if kind == "text"))
+        row = (store.read(BRONZE, source.table)
+               .select(F.explode_outer(F.regexp_extract_all(text, F.lit(r"([^\x00-\x7F])"), F.lit(1))).alias("letter"))
+               .agg(F.concat_ws("", F.sort_array(F.collect_set("letter"))).alias("letters"))
+               .select(F.lit(source.file_name).alias("file_name"), F.lit(status).alias("status"),
+                       F.lit(loaded).cast("long").alias("rows_loaded"), F.lit(rejected).cast("long").alias("rows_rejected"),
+                       "letters"))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

@@ -12,9 +12,11 @@ the files themselves on shared storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +37,20 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
+#: Encodings that Spark's reader decodes itself.
+_DECODED_BY_SPARK = {"utf-8", "us-ascii", "ascii", "iso8859-1", "utf-16", "utf-16-be", "utf-16-le", "utf-32"}
+
+
+def upper_half(encoding: str) -> str:
+    """The characters of a single-byte code page for the bytes 128 to 255; bytes without one give U+FFFD."""
+    return bytes(range(128, 256)).decode(encoding, "replace")
+
+
+def _decoded(line: Column, encoding: str) -> Column:
+    """A line that was read as ISO-8859-1, whose characters are the file's bytes, in its own code page."""
+    return F.translate(line, upper_half("iso8859-1"), upper_half(encoding))
+
+
 def read_landed_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS,
                       encoding: str = "UTF-8") -> DataFrame:
     """Lines of each feed's file under ``root``, decoded from ``encoding``.
@@ -43,8 +59,11 @@ def read_landed_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = FE
     reader (once per file, even across splits), so no line here is number 1;
     line numbers increase within a file in read order but are not
     contiguous. Blank lines are skipped and line endings (LF or CRLF) are
-    removed by the reader.
+    removed by the reader. ``encoding`` may be any single-byte code page that
+    Python knows, besides UTF-8, UTF-16 and UTF-32.
     """
+    name = codecs.lookup(encoding).name
+    own = name not in _DECODED_BY_SPARK
     parts = []
     for feed in feeds:
         raw = (spark.read
@@ -57,16 +76,23 @@ def read_landed_files(spark: SparkSession, root: str, feeds: Sequence[Feed] = FE
                .option("emptyValue", "")
                .option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False)
-               .option("encoding", encoding)
+               .option("encoding", "ISO-8859-1" if own else encoding)
                .option("mode", "PERMISSIVE")
                .option("columnNameOfCorruptRecord", "_raw")
                .csv(f"{root.rstrip('/')}/{feed.file_name}"))
+        line = F.coalesce(F.col("_raw"), F.col("line"), F.lit(""))
         parts.append(raw.select(
             F.lit(feed.file_name).alias("file_name"),
             (F.monotonically_increasing_id() + 2).alias("line_no"),
-            F.coalesce(F.col("_raw"), F.col("line"), F.lit("")).alias("line"),
+            (_decoded(line, name) if own else line).alias("line"),
         ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_landed_parts(spark: SparkSession, roots: Mapping[str, str], feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Lines of files that arrive in parts, each under its own root and in its own encoding.
+
+    ``roots`` maps each part's root to its encoding. Line numbers are only
+    distinct within a part.
+    """
+    return reduce(DataFrame.unionByName, (read_landed_files(spark, root, feeds, encoding) for root, encoding in roots.items()))

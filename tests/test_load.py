@@ -17,7 +17,7 @@ from lakehold.operators.load import (
 )
 from lakehold.operators.store import TableStore
 from lakehold.sources.feeds import FEEDS, Feed
-from lakehold.sources.landing import read_landed_files
+from lakehold.sources.landing import read_landed_files, read_landed_parts
 
 PROBE = Feed(1, "TEST", "probe", "probe.csv", (("n", "int"), ("s", "text")))
 OTHER = Feed(2, "TEST", "other", "other.csv", (("k", "text"), ("v", "int")))
@@ -107,12 +107,16 @@ def test_landed_files_line_endings_and_bom(spark):
 
 
 def test_legacy_code_page_files(spark):
-    folder = tempfile.mkdtemp(prefix="latin1-")
-    with open(os.path.join(folder, "probe.csv"), "wb") as fh:
-        fh.write("n,s\n1,Søren\n2,José\n".encode("iso-8859-1"))
+    texts = {"ISO-8859-1": "Søren", "ISO-8859-2": "Łódź", "ISO-8859-13": "Ķekava", "windows-1252": "José €", "UTF-8": "Łø"}
+    roots = {}
+    for encoding, text in texts.items():
+        folder = tempfile.mkdtemp(prefix="encoded-")
+        with open(os.path.join(folder, "probe.csv"), "wb") as fh:
+            fh.write(f"n,s\n1,{text}\n".encode(encoding))
+        roots[folder] = encoding
     store = _store(spark)
-    full_refresh(store, read_landed_files(spark, folder, (PROBE,), encoding="ISO-8859-1"), PROBE)
-    assert sorted(store.read(BRONZE, "probe").collect()) == [(1, "Søren"), (2, "José")]
+    full_refresh(store, read_landed_parts(spark, roots, (PROBE,)), PROBE)
+    assert {r.s for r in store.read(BRONZE, "probe").collect()} == {*texts.values()}
 
 
 def test_six_feeds_on_delivery(spark, data_dir):
