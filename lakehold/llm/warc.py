@@ -37,16 +37,22 @@ def base32_sha1(payload: Column) -> Column:
 
 def segments(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
              least_bytes: int = 0, chunk: int = CHUNK) -> DataFrame:
-    """WARC records of pages, without their final line ends: ``page_id``, ``segment``, ``record``.
+    """WARC records of pages, without their final line ends: ``page_id``, ``place``, ``segment``, ``record``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest id is archived in full and the others refer to it. A null payload
     counts as empty, a null address as ``about:blank``.
+
+    Every row gets a record, also without an id or with one that others have.
+    Records are named after the id and the digest, so pages that share an id stay
+    apart; those that share the payload too are archived in full each.
     """
     full = pages.select(F.col(id_col).cast("long").alias("page_id"), F.coalesce(url_col, F.lit("about:blank")).alias("url"),
                         F.coalesce(payload_col, F.lit("")).alias("payload")).withColumn("same", F.sha2("payload", 256))
     first = full.where(F.octet_length("payload") >= least_bytes).groupBy("same").agg(F.max("page_id").alias("original"))
-    known = full.join(first, "same", "left").withColumn("revisit", F.coalesce(F.col("original") != F.col("page_id"), F.lit(False)))
+    # The place only keeps the segments of one row together.
+    known = full.withColumn("place", F.monotonically_increasing_id()).join(first, "same", "left").withColumn(
+        "revisit", F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id")))
     size = F.octet_length("payload")
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(LINE))
     common = F.concat(F.lit(f"WARC/1.1{LINE}"), header("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")))
@@ -58,20 +64,21 @@ def segments(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", pa
         "segment", F.explode(F.sequence(F.lit(1), F.col("segments"))))
     data = F.when(F.col("revisit"), "").otherwise(F.substring("payload", (F.col("segment") - 1) * chunk + 1, F.lit(chunk)))
     body = F.when(F.col("segment") == 1, F.concat("http", data)).otherwise(data)
-    name = F.concat(F.lit(f"<{PAGE_ID}"), F.col("page_id").cast("string"))
+    named = lambda page: F.concat(F.lit(f"<{PAGE_ID}"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), "digest")
+    name = F.when(F.col("revisit"), F.concat(named("page_id"), F.lit(":"), F.col("place").cast("string"))).otherwise(named("page_id"))
     first_part = F.concat(
         header("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(name, F.lit(">"))), header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(F.col("revisit"), F.concat(
             F.lit(f"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{LINE}"),
-            header("WARC-Refers-To", F.concat(F.lit(f"<{PAGE_ID}"), F.col("original").cast("string"), F.lit(">"))))).otherwise(""),
+            header("WARC-Refers-To", F.concat(named("original"), F.lit(">"))))).otherwise(""),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}"))
     later = F.concat(F.lit(f"WARC-Type: continuation{LINE}"), header("WARC-Segment-Origin-ID", F.concat(name, F.lit(">"))),
                      header("WARC-Record-ID", F.concat(name, F.lit(":"), F.col("segment").cast("string"), F.lit(">"))))
     numbered = F.when(F.col("segments") > 1, header("WARC-Segment-Number", F.col("segment"))).otherwise("")
     record = F.concat(common, F.when(F.col("segment") == 1, first_part).otherwise(later), numbered,
                       header("Content-Length", F.octet_length("body")), F.lit(LINE), "body")
-    return parts.withColumn("body", body).select("page_id", "segment", record.alias("record"))
+    return parts.withColumn("body", body).select("page_id", "place", "segment", record.alias("record"))
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -80,7 +87,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     ``segments`` makes all segments of a page from one row, so they are in one
     partition already and only need sorting.
     """
-    (records.sortWithinPartitions("page_id", "segment").select("record")
+    (records.sortWithinPartitions("page_id", "place", "segment").select("record")
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
@@ -113,7 +120,7 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["page_id", "chunk", "data", "record_type", "refers_to", "payload_bytes", "payload_digest", "last"]
     kinds = [pa.int64(), pa.int32(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_()]
-    number = lambda text: int(text.strip("<>").removeprefix(PAGE_ID).split(":")[0])
+    number = lambda text: int(page) if (page := text.strip("<>").removeprefix(PAGE_ID).split(":")[0]) else None
     rows, held = [], 0
     pieces = (value.as_buffer().to_pybytes() if value.is_valid else b"" for batch in batches for value in batch.column(0))
     for headers, block in _records(pieces):
