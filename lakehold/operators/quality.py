@@ -29,19 +29,16 @@ from lakehold.functions.text import (
     label,
 )
 from lakehold.operators.cleanse import reconcile_measures
-from lakehold.operators.sketches import approx_distinct_by
+from lakehold.operators.sketches import approx_distinct
 from lakehold.operators.star import UNKNOWN_KEY
 
 
-def _rules_table(df: DataFrame, rules: Mapping[str, Column], extra: Mapping[str, Column] = None
-                 ) -> DataFrame:
-    """One row per rule: ``rule``, ``rows_checked``, ``violations``."""
+def _rules_table(df: DataFrame, rules: Mapping[str, Column], duplicates: tuple[str, Column]) -> DataFrame:
+    """One row per rule: ``rule``, ``rows_checked``, ``violations``; ``duplicates`` names a rule and its key."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(cond).alias(f"r_{name}") for name, cond in rules.items()]
-    for name, expr in (extra or {}).items():
-        aggs.append(expr.alias(f"r_{name}"))
-    wide = df.agg(*aggs)
-    names = list(rules) + list(extra or {})
+    wide = df.agg(*aggs).withColumn(f"r_{duplicates[0]}", _rows_sharing_a_key(df, duplicates[1], F.lit(1)))
+    names = [*rules, duplicates[0]]
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("rule"), F.col(f"r_{n}").cast("long").alias("violations"))
         for n in names]))
@@ -54,11 +51,10 @@ def _with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _key_counts(df: DataFrame, key: Column, name: str = "_key_rows") -> DataFrame:
-    """Attach how many rows share ``key`` (NULL keys get NULL)."""
-    counts = (df.where(key.isNotNull()).groupBy(key.alias("_k"))
-              .agg(F.count(F.lit(1)).alias(name)))
-    return df.join(counts, key.eqNullSafe(F.col("_k")), "left").drop("_k")
+def _rows_sharing_a_key(df: DataFrame, key: Column, rows: Column) -> Column:
+    """How many rows have a non-NULL ``key`` that others have too, where each row of ``df`` stands for ``rows``."""
+    keys = df.where(key.isNotNull()).groupBy(key.alias("_k")).agg(F.sum(rows).alias("n"))
+    return keys.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n")).scalar()
 
 
 def _any_padded(cols: Sequence[str]) -> Column:
@@ -82,18 +78,17 @@ def _bag_rules(df: DataFrame, rules: Mapping[str, Column], key_rule: tuple[str,
     copies = _with_copies(df)
     weighted = {name: F.sum(F.when(cond, F.col("_copies")).otherwise(0)) for name, cond in
                 rules.items()}
-    if key_rule is not None:
-        name, key = key_rule
-        keyed = _key_counts_weighted(copies, key)
-        weighted[name] = F.sum(F.when(F.col("_key_rows") > 1, F.col("_copies")).otherwise(0))
-        copies = keyed
     weighted["repeated_row"] = F.sum(F.col("_copies") - 1)
     wide = copies.agg(F.sum("_copies").alias("_rows"),
                       *[expr.alias(f"r_{n}") for n, expr in weighted.items()])
+    names = list(weighted)
+    if key_rule is not None:
+        names.append(key_rule[0])
+        wide = wide.withColumn(f"r_{key_rule[0]}", _rows_sharing_a_key(copies, key_rule[1], F.col("_copies")))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("rule"),
                  F.coalesce(F.col(f"r_{n}"), F.lit(0)).cast("long").alias("violations"))
-        for n in weighted]))
+        for n in names]))
     return wide.select(F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("rows_checked"),
                        stacked.alias("_r")).select(
         F.col("_r.rule").alias("rule"), "rows_checked", F.col("_r.violations").alias("violations"))
@@ -110,12 +105,6 @@ def quality_report(df: DataFrame, rules: Mapping[str, Column],
     return _bag_rules(df, rules, duplicate_key)
 
 
-def _key_counts_weighted(copies: DataFrame, key: Column) -> DataFrame:
-    counts = (copies.where(key.isNotNull()).groupBy(key.alias("_k"))
-              .agg(F.sum("_copies").alias("_key_rows")))
-    return copies.join(counts, key == F.col("_k"), "left").drop("_k")
-
-
 def quality_customers(cust: DataFrame) -> DataFrame:
     """Defect counts in the bronze CRM customers, one row per rule."""
     return _bag_rules(cust, {
@@ -170,30 +159,22 @@ def quality_erp(demo: DataFrame, loc: DataFrame, cat: DataFrame, as_of: dt.date
                 ) -> DataFrame:
     """Defect counts in the three bronze ERP tables, one row per table and rule."""
     d = demo.toDF(*[c.lower() for c in demo.columns])
-    demo_key = F.regexp_replace(code("cid"), "^X", "")
-    d = _key_counts(d, demo_key)
     demo_rules = _rules_table(d, {
         "future_birthdate": F.coalesce(F.col("bdate") > F.lit(as_of), F.lit(False)),
         "null_birthdate": F.col("bdate").isNull(),
         "prefixed_key": F.coalesce(code("cid").startswith("X"), F.lit(False)),
         "bad_gender": ~label("gen", GENDER_LABELS).isin("Female", "Male"),
-        "duplicate_key": F.coalesce(F.col("_key_rows") > 1, F.lit(False)),
-    })
+    }, ("duplicate_key", F.regexp_replace(code("cid"), "^X", "")))
     lo = loc.toDF(*[c.lower() for c in loc.columns])
-    loc_key = F.regexp_replace(code("cid"), "-", "")
-    lo = _key_counts(lo, loc_key)
     known = list(dict.fromkeys(COUNTRY_LABELS.values()))
     loc_rules = _rules_table(lo, {
         "dashed_key": F.coalesce(F.col("cid").contains("-"), F.lit(False)),
         "unknown_country": ~country_label("cntry").isin(*known),
-        "duplicate_key": F.coalesce(F.col("_key_rows") > 1, F.lit(False)),
-    })
+    }, ("duplicate_key", F.regexp_replace(code("cid"), "-", "")))
     c = cat.toDF(*[x.lower() for x in cat.columns])
-    c = _key_counts(c, clean("id"))
     cat_rules = _rules_table(c, {
-        "duplicate_id": F.coalesce(F.col("_key_rows") > 1, F.lit(False)),
         "padded_text": _any_padded(["id", "cat", "subcat", "maintenance"]),
-    })
+    }, ("duplicate_id", clean("id")))
     return (demo_rules.select(F.lit("erp_cust_az12").alias("table_name"), "*")
             .unionByName(loc_rules.select(F.lit("erp_loc_a101").alias("table_name"), "*"))
             .unionByName(cat_rules.select(F.lit("erp_px_cat_g1v2").alias("table_name"), "*")))
@@ -291,41 +272,40 @@ def customer_source_coverage(customers: DataFrame, demographics: DataFrame,
               .agg(F.count(F.lit(1)).alias("customers")))
     keys = c.where(F.col("_key").isNotNull()).distinct()
     # The two ERP-only counts are single numbers repeated on every row.
-    erp_only_a = a.join(keys, "_key", "left_anti").count()
-    erp_only_l = l_.join(keys, "_key", "left_anti").count()
-    return combos.select("*", F.lit(erp_only_a).cast("long").alias("erp_only_demographics"),
-                         F.lit(erp_only_l).cast("long").alias("erp_only_locations"))
+    only = lambda erp: erp.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("n")).scalar()
+    return combos.withColumn("erp_only_demographics", only(a)).withColumn("erp_only_locations", only(l_))
 
 
 def integrity_report(fact: DataFrame, customers: DataFrame, products: DataFrame,
                      demographics: DataFrame) -> DataFrame:
-    """Referential checks over the star, one row per check."""
-    used_c = fact.select("customer_key").distinct()
-    used_p = fact.select("product_key").distinct()
-    real_c = customers.where(F.col("customer_key") != UNKNOWN_KEY)
-    real_p = products.where(F.col("product_key") != UNKNOWN_KEY)
-    demo_keys = demographics.select(F.col("cid").alias("_key")).distinct()
-    checks = [
-        ("lines_unknown_customer", fact.where(F.col("customer_key") == UNKNOWN_KEY)),
-        ("lines_unknown_product", fact.where(F.col("product_key") == UNKNOWN_KEY)),
-        ("duplicate_customer_keys",
-         customers.groupBy("customer_key").count().where(F.col("count") > 1)),
-        ("duplicate_product_keys",
-         products.groupBy("product_key").count().where(F.col("count") > 1)),
-        ("customers_without_sales", real_c.join(used_c, "customer_key", "left_anti")),
-        ("products_without_sales", real_p.join(used_p, "product_key", "left_anti")),
-        ("products_without_category", real_p.where(F.col("category") == UNKNOWN)),
-        ("customers_without_demographics",
-         real_c.join(demo_keys, F.upper(F.col("customer_number")) == F.col("_key"), "left_anti")),
-        ("customers_without_location", real_c.where(F.col("country") == UNKNOWN)),
-    ]
-    # One single-row count per check, stacked: nine rows.
-    out = None
-    for name, rows in checks:
-        part = rows.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
-            F.lit(name).alias("check_name"), "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Referential checks over the star, one row per check.
+
+    One pass over the fact counts the lines of every customer and product. These
+    counts are joined to the members of each dimension, by key, and all checks of
+    a dimension are read off that.
+    """
+    lines = fact.groupingSets([["customer_key"], ["product_key"]], "customer_key", "product_key").agg(
+        F.grouping("customer_key").alias("of_product"), F.count(F.lit(1)).alias("lines"))
+
+    def checks(members: DataFrame, key: str, side: int, flags: Mapping[str, Column], prefix: str) -> DataFrame:
+        per_key = members.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *(F.count_if(c).alias(f) for f, c in flags.items()))
+        used = lines.where(F.col("of_product") == side).select(key, "lines")
+        known, real = F.coalesce("n", F.lit(0)), F.col(key) != UNKNOWN_KEY
+        counts = per_key.join(used, key, "full").agg(
+            F.sum(F.when(~real, F.col("lines"))).alias(f"lines_unknown_{prefix}"),
+            F.count_if(known > 1).alias(f"duplicate_{prefix}_keys"),
+            F.sum(F.when(real & F.col("lines").isNull(), known)).alias(f"{prefix}s_without_sales"),
+            *(F.sum(F.when(real, F.col(f))).alias(f) for f in flags))
+        return counts.select(F.explode(F.array(*(F.struct(
+            F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("long").alias("value")) for c in counts.columns))).alias(
+            "c")).select("c.*")
+
+    demo_keys = demographics.select(F.col("cid").alias("_key")).distinct().withColumn("_known", F.lit(True))
+    people = customers.join(demo_keys, F.upper("customer_number") == F.col("_key"), "left")
+    return checks(people, "customer_key", 0, {
+        "customers_without_demographics": F.col("_known").isNull(),
+        "customers_without_location": F.col("country") == UNKNOWN}, "customer").unionByName(checks(
+            products, "product_key", 1, {"products_without_category": F.col("category") == UNKNOWN}, "product"))
 
 
 def orphan_sales_lines(fact_with_keys: DataFrame) -> DataFrame:
@@ -357,7 +337,22 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool = False,
+def sketch_table(name: str, df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: rows, nulls and an estimate of the distinct values.
+
+    All columns are counted and sketched in one pass; tasks pass on a row each.
+    """
+    columns = [(f.name, _as_text(F.col(f"`{f.name}`"), f.dataType)) for f in df.schema]
+    wide = df.agg(F.count(F.lit(1)).alias("rows"), *(x for i, (_, text) in enumerate(columns) for x in (
+        F.count(text).alias(f"n{i}"), approx_distinct(text).alias(f"d{i}"))))
+    return wide.select("rows", F.explode(F.array(*(F.struct(
+        F.lit(column).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"d{i}").alias("d"))
+        for i, (column, _) in enumerate(columns)))).alias("c")).select(
+        F.lit(name).alias("table_name"), "c.column_name", "rows", (F.col("rows") - F.col("c.n")).alias("null_count"),
+        F.col("c.d").alias("approx_distinct"))
+
+
+def profile_table(name: str, df: DataFrame, blanks: bool = False,
                   descriptions: Mapping[str, str] | None = None) -> DataFrame:
     """One row per column of ``df``: type, rows, nulls, distinct values, min and max.
 
@@ -366,9 +361,7 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
     second, small aggregation per column gives the statistics. This keeps
     the shuffle to one narrow row per distinct value, instead of expanding
     every row once per column as several ``count(DISTINCT)`` in one
-    aggregate would. ``approx`` replaces the exact distinct count by a sketch
-    estimate (see :func:`~lakehold.operators.sketches.approx_distinct_by`)
-    and skips minimum and maximum.
+    aggregate would.
     """
     fields = list(df.schema)
     pairs = F.explode(F.array(*[
@@ -381,22 +374,16 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
                   else F.lit(None).cast("long")).alias("w"))
         for i, f in enumerate(fields)])).alias("p")
     long = df.select(pairs).select("p.i", "p.s", "p.n", "p.w")
-    if approx:
-        counts = long.groupBy("i").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("s").isNull()).alias("null_count"))
-        per = counts.join(approx_distinct_by(long, "i", "s", name="distinct"), "i", "left")
-    else:
-        values = long.groupBy("i", "s", "n", "w").agg(F.count(F.lit(1)).alias("c"))
-        per = values.groupBy("i").agg(
-            F.sum("c").alias("rows"),
-            F.sum(F.when(F.col("s").isNull(), F.col("c")).otherwise(0)).alias("null_count"),
-            F.count("s").alias("distinct"),
-            F.sum(F.when(F.col("s").isNotNull() & clean(F.col("s")).isNull(), F.col("c"))
-                  .otherwise(0)).alias("blank_count"),
-            F.min("n").alias("min_n"), F.max("n").alias("max_n"),
-            F.min("w").alias("min_w"), F.max("w").alias("max_w"),
-            F.min("s").alias("min_s"), F.max("s").alias("max_s"))
+    values = long.groupBy("i", "s", "n", "w").agg(F.count(F.lit(1)).alias("c"))
+    per = values.groupBy("i").agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.when(F.col("s").isNull(), F.col("c")).otherwise(0)).alias("null_count"),
+        F.count("s").alias("distinct"),
+        F.sum(F.when(F.col("s").isNotNull() & clean(F.col("s")).isNull(), F.col("c"))
+              .otherwise(0)).alias("blank_count"),
+        F.min("n").alias("min_n"), F.max("n").alias("max_n"),
+        F.min("w").alias("min_w"), F.max("w").alias("max_w"),
+        F.min("s").alias("min_s"), F.max("s").alias("max_s"))
     meta = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, _NUMERIC),
           isinstance(f.dataType, T.StringType), (descriptions or {}).get(f.name))
@@ -406,15 +393,9 @@ def profile_table(name: str, df: DataFrame, blanks: bool = False, approx: bool =
     # Every column sees every row, so any column's pair count is the row count.
     joined = meta.join(per, "i", "left").withColumn(
         "rows", F.coalesce(F.max("rows").over(Window.partitionBy(F.lit(0))), F.lit(0)))
-    cols = [F.lit(name).alias("table_name"), "column_name"]
-    if not approx:
-        cols.append((F.col("i") + 1).cast("int").alias("ordinal"))
-        cols.append("data_type")
+    cols = [F.lit(name).alias("table_name"), "column_name", (F.col("i") + 1).cast("int").alias("ordinal"), "data_type"]
     cols += [F.col("rows").cast("long").alias("rows"),
              F.coalesce(F.col("null_count"), F.col("rows")).cast("long").alias("null_count")]
-    if approx:
-        cols.append(F.coalesce(F.col("distinct"), F.lit(0)).cast("double").alias("approx_distinct"))
-        return joined.select(*cols)
     if blanks:
         cols.append(F.when(F.col("text"), F.coalesce(F.col("blank_count"), F.lit(0)))
                     .cast("long").alias("blank_count"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakehold.functions.dates import AS_OF, completed_years, month_start
 from lakehold.functions.text import UNKNOWN
 from lakehold.operators.ranking import Order, global_position, pick_first, sortable
-from lakehold.operators.sketches import approx_distinct_by
+from lakehold.operators.sketches import approx_distinct
 from lakehold.session import checkpoint_dir
 from lakehold.operators.star import UNKNOWN_KEY
 
@@ -65,8 +65,14 @@ def _with_dims(fact: DataFrame, customers: DataFrame, products: DataFrame,
 
 
 def key_metrics_rollup(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Key metrics per (country, category), per country and in total (ROLLUP)."""
-    lines = _with_dims(fact, customers, products, ["country"], ["category"])
+    """Key metrics per (country, category), per country and in total (ROLLUP).
+
+    A rollup with distinct counts copies every row several times, so lines are
+    first summed per order, customer and category.
+    """
+    lines = _with_dims(fact, customers, products, ["country"], ["category"]).groupBy(
+        "country", "category", "order_number", "customer_key").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
     return (lines.rollup("country", "category").agg(
         F.grouping_id().alias("level"),
         _sum_long("sales_amount").alias("total_sales"),
@@ -184,15 +190,14 @@ def top_products_per_category(report: DataFrame, n: int = 3) -> DataFrame:
 
 def top_customers(report: DataFrame, fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest sales and their share of all sales."""
-    # All sales, unknown customers included: one number, aggregated in parallel.
-    total = fact.agg(_sum_long("sales_amount")).first()[0]
+    # All sales, unknown customers included: one number, computed when the report runs.
+    total = fact.agg(_sum_long("sales_amount").alias("total")).scalar()
     top = report.orderBy(F.col("total_sales").desc(), F.col("customer_key")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total_sales").desc(), F.col("customer_key"))).cast("int"))
     return ranked.select(
-        "rank", "customer_key", "customer_number", "country", "orders", "total_sales",
-        _share(F.col("total_sales"), F.lit(total).cast("long")).alias("share"),
-    ).orderBy("rank")
+        "rank", "customer_key", "customer_number", "country", "orders", "total_sales", total.alias("all_sales"),
+    ).withColumn("share", _share(F.col("total_sales"), F.col("all_sales"))).drop("all_sales").orderBy("rank")
 
 
 def _trend(fact: DataFrame, period: Column, name: str) -> DataFrame:
@@ -516,14 +521,10 @@ def approx_distinct_customers_monthly(fact: DataFrame) -> DataFrame:
     """Lines and an approximate distinct customer count per order month.
 
     A sketch per month (fixed size, merged across tasks, no shuffle of
-    customer keys); see :func:`~lakehold.operators.sketches.approx_distinct_by`.
+    customer keys) is made in the same pass as the count.
     """
-    months = fact.select(month_start("order_date").alias("month"),
-                         _known_customer().alias("customer"))
-    lines = months.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
-    customers = approx_distinct_by(months, "month", "customer", name="approx_customers")
-    return lines.join(customers, lines["month"].eqNullSafe(customers["month"]), "left").select(
-        lines["month"], "lines", "approx_customers")
+    return fact.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), approx_distinct(_known_customer()).alias("approx_customers"))
 
 
 def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:

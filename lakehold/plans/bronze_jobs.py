@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakehold.functions.dates import decode_int_date, month_start
 from lakehold.operators.ingest import classify_lines
@@ -22,7 +23,7 @@ from lakehold.operators.load import (
     load_bronze,
     quarantine_rejects,
 )
-from lakehold.operators.store import TableStore
+from lakehold.operators.store import TableStore, read_if_written
 from lakehold.plans.load_sql import feed_rows_sql, line_outcomes_sql, rejected_lines_sql
 from lakehold.session import warehouse_root
 from lakehold.sources.feeds import FEEDS, feed
@@ -152,15 +153,26 @@ def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
 
     The table may be one file or a folder of part files. The stream's
     checkpoint lives in the warehouse, so running this again resumes from
-    where the last run stopped. A delivery whose files have changed gets a
-    checkpoint of its own and is read from the start.
+    where the last run stopped and reads only new files. If a file that was
+    read has changed or gone, everything is read again from the start.
     """
-    files = spark.read.parquet(f"{folder}/landing_lines.parquet").select(F.xxhash64(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
-    delivery = files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+    path, root = f"{folder}/landing_lines.parquet", f"{warehouse_root(spark, folder)}/streams/landing_validation"
+    files = spark.read.parquet(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").cast("long").alias("changed")).distinct()
+    known = read_if_written(spark, f"{root}/files", T.StructType.fromDDL("path string, size long, changed long, start int"))
+    start, new = 0, files
+    if known is not None:
+        start = known.agg(F.max("start")).first()[0] or 0
+        read = known.where(F.col("start") == start).drop("start")
+        if read.exceptAll(files).isEmpty():
+            new = files.join(read, ["path", "size", "changed"], "left_anti")
+        else:
+            start += 1
     job = LandingValidation(
         spark, f"{folder}/landing_lines.parque[t]",  # as a pattern, it matches a file and a folder alike
-        f"{warehouse_root(spark, folder)}/streams/landing_validation/{delivery & (2 ** 64 - 1):016x}")
+        f"{root}/start={start}")
+    new.withColumn("start", F.lit(start)).write.mode("append").parquet(f"{root}/files")
     job.run()
     return job.counts()
 

@@ -145,7 +145,7 @@ def approx_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap profile of every gold column: exact nulls, approximate distinct count."""
     out = None
     for name, df in _layers(spark, folder).gold.items():
-        part = Q.profile_table(name, df, approx=True).select(
+        part = Q.sketch_table(name, df).select(
             "table_name", "column_name", "rows", "null_count", "approx_distinct")
         out = part if out is None else out.unionByName(part)
     return out

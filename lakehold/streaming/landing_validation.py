@@ -85,7 +85,10 @@ class LandingValidation:
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         lines = reader.parquet(self.source)
-        return validate_lines(lines, self.feeds).dropDuplicates(["file_name", "line_no"])
+        # Only rejected lines keep their text on the way to where repeats are dropped.
+        return (validate_lines(lines, self.feeds)
+                .withColumn("line", F.when(F.col("outcome") != "loaded", F.col("line")))
+                .dropDuplicates(["file_name", "line_no"]))
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
