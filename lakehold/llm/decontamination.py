@@ -3,11 +3,13 @@
 Every item is sought by its word n-grams, the seeds. Where a document holds one,
 the passage around it is aligned with the item by the Smith-Waterman algorithm on
 words, which bears replaced, dropped and added words. Whether a document holds an
-item thus depends on these two texts alone.
+item thus depends on these two texts alone. Items too short for a seed are sought
+as they are. Characters of scripts without spaces are words of their own.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +29,13 @@ EDIT = 0.5
 #: Items go to the executors in blocks of about this much text; more items make more blocks.
 BLOCK_BYTES = 16_000_000
 
+#: Thai, Lao, Tibetan, Burmese and Khmer letters, kana, and Chinese characters.
+_UNSPACED = re.compile("[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
+
+
+def _words(text: str) -> list[bytes]:
+    return words_of(text if text.isascii() or not _UNSPACED.search(text) else _UNSPACED.sub(r" \g<0> ", text))
+
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score of two word-id arrays, and the passage place where it ends."""
@@ -49,27 +58,32 @@ class Items:
         self.vocabulary: dict[bytes, int] = {}
         self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], np.int64)
                       for _, words in rows]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item, words in enumerate(self.words):
+            if len(words) < SEED_WORDS:
+                self.short[len(words)][int(self.grams(words, len(words))[0])].append(item)
+        self.short = {size: dict(owners) for size, owners in self.short.items()}
         grams = [self.grams(words) for words in self.words]
         self.seeds, inverse = np.unique(np.concatenate(grams), return_inverse=True)
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for seed, place in zip(inverse.tolist(), ((i, j) for i, own in enumerate(grams) for j in range(len(own)))):
             self.places[seed].append(place)
 
-    def grams(self, words: np.ndarray) -> np.ndarray:
+    def grams(self, words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
         """A number for each n-gram; below 0 if it holds a word that no item has."""
-        count = max(0, len(words) - SEED_WORDS + 1)
+        count = max(0, len(words) - size + 1)
         out, known = np.zeros(count, np.int64), np.ones(count, bool)
-        for i in range(SEED_WORDS):
+        for i in range(size):
             out = out * len(self.vocabulary) + words[i:i + count]
             known &= words[i:i + count] >= 0
         return np.where(known, out, -1)
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word ids of a text, and the places and numbers of the seeds in it."""
-        own = words_of(text)
+        own = _words(text)
         words = np.fromiter((self.vocabulary.get(w, -1) for w in own), np.int64, len(own))
-        grams = self.grams(words)
-        at = np.minimum(np.searchsorted(self.seeds, grams), len(self.seeds) - 1)
+        grams = self.grams(words) if len(self.seeds) else np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.seeds, grams), max(0, len(self.seeds) - 1))
         found = np.flatnonzero(self.seeds[at] == grams)
         return words, found, at[found]
 
@@ -99,6 +113,11 @@ def _may_match(item: np.ndarray, passage: np.ndarray) -> bool:
 def _matches(items: Items, text: str, align) -> Iterator[tuple[int, float, int]]:
     """(item, score, last word) for each item that a text holds."""
     words, found, seeds = items.find(text)
+    for size, owners in items.short.items():
+        grams = items.grams(words, size)
+        present, first = np.unique(grams[np.isin(grams, list(owners))], return_index=True)
+        places = np.flatnonzero(np.isin(grams, list(owners)))[first]
+        yield from ((item, 1.0, int(place) + size) for gram, place in zip(present.tolist(), places) for item in owners[gram])
     starts: dict[int, set[int]] = defaultdict(set)
     for at, seed in zip(found.tolist(), seeds.tolist()):
         for item, place in items.places.get(seed, ()):
@@ -121,7 +140,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``score`` is the best alignment as a share of a full match, ``last_word``
     counts the words up to its end. Clean documents have no row, nor have null
     and empty texts. Of an edited copy, SEED_WORDS words in a row must be left;
-    items of fewer words are not sought. Rows that repeat an id count as one;
+    items of fewer words are found only unchanged, items without words not at all. Rows that repeat an id count as one;
     empty tables give an empty result.
     """
     spark = documents.sparkSession
@@ -132,7 +151,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     found = spark.createDataFrame([], "doc_id long, item_id long, score double, last_word long")
     for block in range(blocks):
         rows = [(row.item_id, words) for row in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-                if len(words := words_of(row.text)) >= SEED_WORDS]
+                if (words := _words(row.text))]
         if rows:
             found = found.union(_search(texts, Items(rows)))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"),

@@ -1,8 +1,8 @@
 """Secrets in text, told from copied examples by who owns them.
 
 Candidates are found with regular expressions inside Spark. A credential from a
-manual is copied into the texts of many owners, a live one stays with its own.
-So the hashes of all candidate values are counted over the whole corpus by
+manual is copied into the texts of many owners, or over and over by one; a live
+one stays in a few places of its own. So the hashes of all candidate values are counted over the whole corpus by
 distinct repositories and owners. Values are never stored, only their hashes.
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
@@ -23,8 +23,9 @@ KINDS = [
     ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0),
 ]
 ASSIGNED_LENGTH = 12
-#: A value found with at least so many owners is a copied example.
+#: A value found with at least so many owners, or in so many repositories of whatever owner, is a copied example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 20
 ORDER = {kind: i for i, (kind, _, _) in enumerate(KINDS)}
 
 
@@ -47,7 +48,7 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per secret: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``owners``, ``repositories``, ``live``.
 
     Positions count characters, ``end`` is exclusive. ``live`` is false for a
-    value that EXAMPLE_OWNERS owners share. Spans of the kind ``opaque`` are
+    value that EXAMPLE_OWNERS owners or EXAMPLE_REPOSITORIES repositories share. Spans of the kind ``opaque`` are
     reported only if live and clear of the other kinds. Null and empty texts
     hold no secret; a null owner counts as one owner. Repeated rows, which agree
     in id and text, give their spans once.
@@ -70,7 +71,7 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     ahead = F.min(F.when(known, F.col("start"))).over(by_start.rowsBetween(0, Window.unboundedFollowing))
     behind = F.max(F.when(known, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
     clear = ((F.coalesce(ahead, F.col("end")) >= F.col("end")) & (F.coalesce(behind, F.col("start")) <= F.col("start")))
-    live = F.col("owners") < EXAMPLE_OWNERS
+    live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
     return (placed.withColumn("clear", clear).join(usage, "value").where(known | (F.col("clear") & live))
             .select(*text, "kind", "start", "end", "owners", "repositories", live.alias("live")))
 

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from lakehold.llm.common import bucket_of, per_batch, read_table, saved, texts_of, words_of
 from lakehold.llm.labelled import score_features, training_labels
 
-#: Words of toxic text in its dictionary, and bytes of ordinary text in both.
-TOXIC_WORDS = 200
+#: Bytes of ordinary text in both dictionaries.
 ORDINARY_BYTES = 4096
 #: Labelled ordinary documents whose whole texts train the ordinary dictionary.
 ORDINARY_TEXTS = 500
@@ -34,9 +33,13 @@ GAINS = (3, 5, 7, 9, 11, 13)
 #: Distinct windows that a task remembers before it starts anew; this bounds memory only.
 KEPT_WINDOWS = 500_000
 
-_SETTINGS = zstandard.ZstdCompressionParameters(
-    window_log=14, hash_log=14, chain_log=14, search_log=4, min_match=4, target_length=32,
-    strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+def _settings(size: int) -> zstandard.ZstdCompressionParameters:
+    """Settings with which a window can refer to all of a dictionary of ``size`` bytes."""
+    log = max(14, size.bit_length())
+    return zstandard.ZstdCompressionParameters(
+        window_log=log, hash_log=log, chain_log=log, search_log=4, min_match=4, target_length=32,
+        strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
 def _wide(words: list[bytes]) -> bytes:
@@ -54,8 +57,9 @@ class Distance:
     @staticmethod
     def _compressor(text: bytes):
         dictionary = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=_SETTINGS)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_SETTINGS).compress
+        settings = _settings(len(text))
+        dictionary.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
     def gains(self, words: list[bytes]) -> np.ndarray:
         for word in set(words).difference(self.seen):
@@ -76,8 +80,8 @@ def train_dictionaries(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """Words for the toxic and the ordinary dictionary from rows of ``text`` and ``label``.
 
     Toxic text stands out by the words that more toxic than ordinary documents
-    hold than chance allows, by the log-likelihood ratio; the most telling ones
-    are kept. The ordinary dictionary is trained on whole ordinary texts.
+    hold than chance allows, by the log-likelihood ratio; all of them are kept. The
+    labelled rows, and with them these words, are bounded in number. The ordinary dictionary is trained on whole ordinary texts.
     """
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = (Counter(), Counter())
@@ -99,7 +103,7 @@ def train_dictionaries(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
         ratio = 2 * (part("toxic", every * share) + part("ordinary", every * (1 - share)))
         telling = (counts.where((F.length("word") > 0) & (F.col("toxic") > every * share))
                    .select("word", ratio.alias("ratio")).where("ratio > 15").orderBy(F.desc("ratio"), "word"))
-        toxic = [bytes(row.word) for row in telling.limit(TOXIC_WORDS).collect()][::-1]
+        toxic = [bytes(row.word) for row in telling.collect()][::-1]
     texts = [b" ".join(words_of(row.text)) for row in labelled.where("label = 0").orderBy(F.xxhash64("text"))
              .limit(ORDINARY_TEXTS).collect()]
     pieces = [text[i:i + 200] for text in texts for i in range(0, len(text), 200)]
