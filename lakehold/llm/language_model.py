@@ -1,11 +1,11 @@
 """Language-model scores of documents from online logistic context mixing.
 
-The corpus is first reduced to a table of words and their counts. On it, bit
-predictors for spelling are trained and mixed (see ``context_mixing``). A word
-that was seen in training is also predicted as a whole, by its count; the part
-of tokens seen only once tells how far to trust the spelling instead. Every word
-is scored once. Documents then add up the scores of their words: frequent words
-are looked up in a table of bounded size, the others are joined.
+Frequent words, and the fact that a rare one follows, are predicted from the words
+before them (see ``word_contexts``). Which rare word it is depends on the word
+alone: by its count and, with bit predictors that are mixed as well, by its
+spelling (see ``context_mixing``). The part of tokens seen only once tells how far
+to trust the spelling. So every rare word is scored once, in a table of words that
+documents are joined to, while frequent ones are scored wherever they occur.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from lakehold.llm.common import bucket_of, per_batch, read_table, saved
 from lakehold.llm.context_mixing import Mixer, count_bits
+from lakehold.llm.word_contexts import score_words_in_context
 
 #: Stands for the end of a text; no word holds a line end.
 END = b"\n"
-#: Words that make up at least this part of all tokens are looked up in a broadcast table rather
-#: than joined. There are at most 1 / FREQUENT of them, in practice far fewer.
+#: Words that make up at least this part of all tokens are predicted in context and looked up in a
+#: broadcast table rather than joined. There are at most 1 / FREQUENT of them, in practice far fewer.
 FREQUENT = 1e-6
 #: Words that one task learns from; each task sends a table of fixed size.
 WORDS_PER_TASK = 500_000
@@ -110,11 +111,12 @@ def score_words(counts: DataFrame, total: int, distinct: int, once: int) -> Data
 
 
 def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for each document.
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for each document.
 
     The model learns from the texts for which ``learn``, from ``doc_id``, is
-    true. Scores are log10 probabilities of whole texts. Null and empty texts
-    consist of their end. Repeated rows are scored each; an empty table gives an
+    true; such a text is left out of the counts that predict its frequent words.
+    Scores are log10 probabilities of whole texts. Null and empty texts consist
+    of their end, which counts as a byte. Repeated rows are scored each; an empty table gives an
     empty result.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).select(
@@ -124,37 +126,44 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
                                          F.count_if(F.col("count") == 1).alias("once")).first()
     words = saved(score_words(counts, *seen))
     common = words.where((F.col("count") > 1) & (F.col("count") >= FREQUENT * seen.total)).toPandas()
+    # Rare words share a symbol, the last one; what the frequent ones leave of the word model is theirs.
+    symbols = np.append(common["count"].to_numpy(np.int64), max(1, seen.total - int(common["count"].sum())))
+    rest = np.log10(max(1e-9, 1 - np.power(10.0, common["model"].to_numpy(np.float64)).sum()))
     shared = documents.sparkSession.sparkContext.broadcast(
-        (dict(zip(map(bytes, common["word"]), range(len(common)))), common[["count", "base", "model"]].to_numpy(np.float64)))
+        (dict(zip(map(bytes, common["word"]), range(len(common)))), common[["count", "base"]].to_numpy(np.float64)))
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         place, values = shared.value
-        sums, rare, rare_counts = [], [], []
+        sums, rare, rare_counts, words_at = [], [], [], []
         for text in batch.column("text").to_pylist():
             tokens = tokens_of(text)
-            at = np.fromiter((place.get(token, -1) for token in tokens), np.int64, len(tokens))
-            found = values[at[at >= 0]]
-            sums.append((len(tokens), int((found[:, 0] > 0).sum()), found[:, 1].sum(), found[:, 2].sum()))
-            others = Counter(tokens[i] for i in np.flatnonzero(at < 0).tolist())
+            at = np.fromiter((place.get(token, len(place)) for token in tokens), np.int32, len(tokens))
+            found = values[at[at < len(place)]]
+            others = Counter(tokens[i] for i in np.flatnonzero(at == len(place)).tolist())
+            sums.append((len(tokens), len(found), found[:, 1].sum(), -rest * (len(tokens) - len(found)), len(text.encode()) + 1))
+            words_at.append(at.tobytes())
             rare.append(list(others))
             rare_counts.append(list(others.values()))
         columns = list(zip(*sums))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
-             pa.array(rare, pa.list_(pa.binary())), pa.array(rare_counts, pa.list_(pa.int64()))],
-            names=["doc_id", "n_tokens", "n_known", "base", "model", "rare", "times"])
+            [batch.column("doc_id"), batch.column("learn"), *(pa.array(c, k) for c, k in zip(
+                columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))),
+             pa.array(rare, pa.list_(pa.binary())), pa.array(rare_counts, pa.list_(pa.int64())), pa.array(words_at, pa.binary())],
+            names=["doc_id", "learn", "n_tokens", "n_known", "base", "model", "bytes", "rare", "times", "words"])
 
-    parts = saved(texts.mapInArrow(per_batch(rows), "doc_id long, n_tokens long, n_known long, base double, model double, "
-                                   "rare array<binary>, times array<long>").withColumn("row", F.monotonically_increasing_id()))
+    parts = saved(texts.mapInArrow(per_batch(rows), "doc_id long, learn boolean, n_tokens long, n_known long, base double, "
+                                   "model double, bytes long, rare array<binary>, times array<long>, words binary").withColumn("row", F.monotonically_increasing_id()))
     others = (parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
               .select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times")).join(words, "word")
               .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("r_known"),
                                   F.sum(F.col("times") * F.col("base")).alias("r_base"),
                                   F.sum(F.col("times") * F.col("model")).alias("r_model")))
     whole = lambda name: F.col(name) + F.coalesce(f"r_{name.removeprefix('n_')}", F.lit(0))
-    return parts.drop("rare", "times").join(others, "row", "left").select(
+    score = whole("model") + F.col("in_context")
+    return (parts.drop("rare", "times", "words").join(others, "row", "left")
+            .join(score_words_in_context(parts, symbols, seen.total), "row").select(
         "doc_id", "n_tokens", whole("n_known").alias("n_known"), F.lit(seen.total).cast("long").alias("train_tokens"),
-        whole("base").alias("base_score"), whole("model").alias("score"))
+        whole("base").alias("base_score"), score.alias("score"), (-score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
