@@ -28,7 +28,7 @@ from lakehold.llm.common import per_batch
 #: Words per part of the table.
 PART_WORDS = 1_000_000
 #: Words whose bits are handled at a time, to stay in a processor's cache.
-STEP = 4096
+STEP = 8192
 PRIOR = np.float32(0.2)
 #: Levels of trust in a context, by powers of 2 of how often it was seen; the gates are pairs of them.
 TRUST = 8
@@ -83,10 +83,10 @@ class _Part:
 
     def __init__(self, code: WordCode, bits: int) -> None:
         self.code, self.shift = code, np.uint64(64 - max(10, int(bits).bit_length()))
-        self.counts = np.zeros((2, 2 << (64 - int(self.shift))), np.uint32)
-        self.weights = np.tile(np.array([[0.3], [0.4], [0.4], [0.0]], np.float32), TRUST * TRUST)
+        self.counts = np.zeros((2, 2 << (64 - int(self.shift))), np.float32)
+        self.weights = np.tile(np.array([[0.3], [0.4], [0.4]], np.float32), TRUST * TRUST)
         self.bend = np.full(self.weights.shape, 100.0)
-        self.seen = np.zeros((2, TRUST * TRUST * STEPS))
+        self.seen = np.zeros((2, TRUST * TRUST * STEPS), np.float32)
 
     def _slots(self, contexts: np.ndarray, word: np.ndarray, node: np.ndarray) -> Iterator[np.ndarray]:
         mixed = node * _MIX[0]
@@ -96,32 +96,34 @@ class _Part:
     def count(self, words: np.ndarray, contexts: np.ndarray) -> None:
         word, node, turn = self.code.bits(words)
         for counts, slot in zip(self.counts, self._slots(contexts, word, node)):
-            np.add.at(counts, 2 * slot + turn, np.uint32(1))
+            np.add.at(counts, 2 * slot + turn, np.float32(1))
 
     def score(self, words: np.ndarray, contexts: np.ndarray, learn: np.ndarray) -> np.ndarray:
         """log2 probability of each word; those to ``learn`` from are left out of their own counts."""
         word, node, turn = self.code.bits(words)
-        own = learn[word]
+        own, one = learn[word].astype(np.float32), turn.astype(np.float32)
+        own_ones = own * one
         inputs, gate = [self.code.odds[node.astype(np.int64)]], 0
         for counts, slot in zip(self.counts, self._slots(contexts, word, node)):
-            both = counts.view(np.uint64)[slot]  # both counts of a slot lie side by side and are fetched as one number
-            zeros, ones = (both & np.uint64(0xFFFFFFFF)).astype(np.float32), (both >> np.uint64(32)).astype(np.float32)
-            zeros, ones = zeros - (own & (turn == 0)), ones - (own & (turn == 1))
+            # Both counts of a slot lie side by side and are fetched as one number.
+            both = counts.view(np.uint64)[slot].view(np.float32)
+            zeros, ones = both[::2] - (own - own_ones), both[1::2] - own_ones
             inputs.append(np.log((ones + PRIOR) / (zeros + PRIOR)))
-            gate = gate * TRUST + np.minimum(np.log2(zeros + ones + 1), TRUST - 1).astype(np.int64)
-        inputs.append(np.ones(len(word), np.float32))
+            # The exponent of a number is its logarithm, rounded down.
+            trust = ((zeros + ones + np.float32(1)).view(np.int32) >> 23) - 127
+            gate = gate * TRUST + np.minimum(trust, TRUST - 1)
+        gate = gate.astype(np.int64)
         odds = np.clip(sum(weight[gate] * value for weight, value in zip(self.weights, inputs)), -12, 12)
         chance = 1 / (1 + np.exp(-odds))
-        cell = gate * STEPS + np.minimum(((odds + 12) * (STEPS / 24)).astype(np.int64), STEPS - 1)
-        total, hits = self.seen[0][cell], self.seen[1][cell]
-        refined = (chance + (hits + 20 * chance) / (total + 20)) / 2
+        cell = gate * STEPS + np.minimum(((odds + np.float32(12)) * np.float32(STEPS / 24)).astype(np.int64), STEPS - 1)
+        refined = (chance + (self.seen[1][cell] + 20 * chance) / (self.seen[0][cell] + 20)) / 2
         bits = np.log2(np.where(turn == 1, refined, 1 - refined))
-        error, bend = own * (turn - chance), own * chance * (1 - chance)
+        error, bend = own_ones - own * chance, own * chance * (1 - chance)
         for weight, bends, value in zip(self.weights, self.bend, inputs):
             bends += np.bincount(gate, bend * value * value, TRUST * TRUST)
             weight += 0.5 * np.bincount(gate, error * value, TRUST * TRUST) / bends
         self.seen[0] += np.bincount(cell, own, self.seen.shape[1])
-        self.seen[1] += np.bincount(cell, own * turn, self.seen.shape[1])
+        self.seen[1] += np.bincount(cell, own_ones, self.seen.shape[1])
         return np.bincount(word, bits, len(words))
 
 
