@@ -72,3 +72,40 @@ def load_batches(log: DataFrame, feeds: int = 6) -> DataFrame:
         "run_id", status.alias("status"), "feeds_loaded", "rows_loaded", "rows_rejected", "started_at", "ended_at",
         seconds_passed("started_at", "ended_at").alias("duration_s"), F.col("_failure.table_name").alias("failed_table"),
         "_failure.error_condition", "_failure.error_state", "_failure.error_message")
+
+
+def load_anomalies(log: DataFrame, compared: int = 30, fewest: int = 10, loads_per_block: int = RUNS_PER_BLOCK) -> DataFrame:
+    """Successful loads with far fewer or more rows, or far slower, than the feed's loads before them.
+
+    Each load is compared with the median of up to ``compared`` loads before
+    it; with under ``fewest`` it isn't judged. A feed's loads are numbered and
+    cut into blocks, and each block also gets the last loads of the block before,
+    so that no task needs a feed's whole history.
+    """
+    took = sortable("ended_at", "timestamp_ntz") - sortable("started_at", "timestamp_ntz")
+    loads = _feeds(log).where(F.col("status") == LOADED).select(
+        "run_id", "seq", "table_name", F.col("rows_loaded").cast("double").alias("rows"),
+        F.when(took >= 0, took / 1_000_000).alias("seconds"), F.floor(F.col("run_id") / loads_per_block).alias("_runs"))
+    sizes = loads.groupBy("seq", "_runs").agg(F.count(F.lit(1)).alias("_n")).select(
+        "seq", "_runs", F.coalesce(F.sum("_n").over(Window.partitionBy("seq").orderBy("_runs").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("seq", "_runs").orderBy("run_id")) - 1
+    block = F.floor(F.col("_place") / loads_per_block)
+    also = F.floor((F.col("_place") + compared) / loads_per_block)
+    placed = loads.join(sizes, ["seq", "_runs"]).withColumn("_place", place).withColumn("_own", block).withColumn(
+        "_block", F.explode(F.sequence(block, also)))
+    earlier = Window.partitionBy("seq", "_block").orderBy("_place").rowsBetween(-compared, -1)
+
+    def typical(name: str) -> Column:
+        values = F.array_sort(F.collect_list(name).over(earlier))
+        middle = [F.get(values, F.floor((F.size(values) - i) / 2).cast("int")) for i in (0, 1)]
+        return F.when(F.count(F.lit(1)).over(earlier) >= fewest, (middle[0] + middle[1]) / 2)
+
+    judged = placed.select("*", typical("rows").alias("_rows"), typical("seconds").alias("_seconds")).where("_block = _own")
+    rows, seconds = F.col("rows"), F.col("seconds")
+    findings = [F.when(unlike, F.struct(F.lit(name).alias("finding"), value.alias("value"), usual.alias("typical")))
+                for name, value, usual, unlike in (
+                    ("few_rows", rows, F.col("_rows"), rows < F.col("_rows") / 2),
+                    ("many_rows", rows, F.col("_rows"), rows > F.col("_rows") * 2),
+                    ("slow", seconds, F.col("_seconds"), seconds > F.col("_seconds") * 5))]
+    return judged.select("run_id", "seq", "table_name", F.inline(F.array_compact(F.array(*findings))))

@@ -614,3 +614,41 @@ def margin_at_sale_cost(sales: DataFrame, versions: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"), F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"),
         F.coalesce(F.sum(F.when(known, F.col("whole"))), F.lit(0)).alias("costed_lines"),
         F.sum(F.when(known, F.col("whole_sales") - F.col("whole_quantity") * F.col("prd_cost"))).alias("margin"))
+
+
+def sales_change_drivers(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's sales changed from one year to the next.
+
+    Lines are reduced to one row per product and year; each such row then
+    counts once as the year itself and once as the year before the next.
+    Products sold in both years split their change into volume, at last year's
+    average price and rounded down, and price. Lines without a known product,
+    amount and quantity only count in ``other_effect``.
+    """
+    measured = (F.col("product_key") != UNKNOWN_KEY) & F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    yearly = fact.where(F.col("order_date").isNotNull()).groupBy("product_key", F.year("order_date").alias("_year")).agg(
+        F.coalesce(_sum_long("sales_amount"), F.lit(0)).alias("all"),
+        F.sum(F.when(measured, F.col("sales_amount"))).alias("sales"), F.sum(F.when(measured, F.col("quantity"))).alias("units"))
+    now, before = F.col("year") == F.col("_year"), F.col("year") != F.col("_year")
+    pairs = yearly.withColumn("year", F.explode(F.array(F.col("_year"), F.col("_year") + 1))).groupBy("product_key", "year").agg(
+        *(F.sum(F.when(when, F.col(name))).alias(f"{name}{tag}") for name in ("all", "sales", "units")
+          for when, tag in ((now, ""), (before, "_0"))))
+    # (units - units_0) * sales_0 / units_0, rounded down; units are always positive.
+    product = (F.col("units") - F.col("units_0")).cast("decimal(19,0)") * F.col("sales_0").cast("decimal(19,0)")
+    base = F.col("units_0").cast("decimal(19,0)")
+    volume = ((product - F.pmod(product, base)) / base).cast("long")
+    both = F.col("units").isNotNull() & F.col("units_0").isNotNull()
+    change = F.coalesce("sales", F.lit(0)) - F.coalesce("sales_0", F.lit(0))
+    effects = {
+        "total_sales": F.col("all"), "prev_sales": F.col("all_0"),
+        "volume_effect": F.when(both, volume), "price_effect": F.when(both, change - volume),
+        "new_products": F.when(F.col("units_0").isNull(), F.col("sales")),
+        "dropped_products": F.when(F.col("units").isNull(), -F.col("sales_0")),
+        "other_effect": F.coalesce("all", F.lit(0)) - F.coalesce("all_0", F.lit(0)) - change}
+    found = _with_dims(pairs, None, products, product_cols=["category"]).groupBy("category", "year").agg(
+        *(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in effects.items()),
+        F.max(F.when(F.col("all").isNotNull(), F.col("year"))).alias("_sold"))
+    # One row per category and year is left, so a window over all of them is small.
+    return found.withColumn("_first", F.min("_sold").over(Window.partitionBy())).withColumn(
+        "_last", F.max("_sold").over(Window.partitionBy())).where(
+        (F.col("year") > F.col("_first")) & (F.col("year") <= F.col("_last"))).drop("_sold", "_first", "_last")

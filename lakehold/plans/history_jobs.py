@@ -21,6 +21,11 @@ def load_batches(spark: SparkSession, folder: str) -> DataFrame:
     return history.load_batches(_log(spark, folder))
 
 
+def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful loads with unusually few or many rows, or an unusually long duration, for their feed."""
+    return history.load_anomalies(_log(spark, folder))
+
+
 # Reference SQL (DuckDB) over ``load_audit``.
 _FEEDS_SQL = """
 WITH feeds AS (
@@ -45,3 +50,15 @@ SELECT r.run_id, CASE WHEN f.run_id IS NOT NULL THEN 'failed' WHEN expected = 6
        date_diff('second', r.started_at, r.ended_at) AS duration_s, f.table_name AS failed_table,
        f.error_condition, f.error_state, f.error_message
 FROM runs r LEFT JOIN failures f USING (run_id)"""
+UNUSUAL_LOADS_SQL = f"""{_FEEDS_SQL},
+loads AS (
+  SELECT run_id, seq, table_name, CAST(rows_loaded AS DOUBLE) AS n,
+         CASE WHEN ended_at >= started_at THEN date_diff('microsecond', started_at, ended_at) / 1e6 END AS took
+  FROM feeds WHERE status = 'loaded'),
+compared AS (
+  SELECT *, median(n) OVER w AS usual_n, median(took) OVER w AS usual_took, count(*) OVER w AS earlier FROM loads
+  WINDOW w AS (PARTITION BY seq ORDER BY run_id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT run_id, seq, table_name, 'few_rows' AS finding, n AS value, usual_n AS typical
+FROM compared WHERE earlier >= 10 AND n < 0.5 * usual_n
+UNION ALL SELECT run_id, seq, table_name, 'many_rows', n, usual_n FROM compared WHERE earlier >= 10 AND n > 2 * usual_n
+UNION ALL SELECT run_id, seq, table_name, 'slow', took, usual_took FROM compared WHERE earlier >= 10 AND took > 5 * usual_took"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakehold.operators import forecast
 from lakehold.operators import reports as R
 from lakehold.plans.layers import Layers
 from lakehold.plans.star_sql import over_star
@@ -139,6 +140,23 @@ def margin_at_sale_cost(spark: SparkSession, folder: str) -> DataFrame:
     return R.margin_at_sale_cost(silver["crm_sales_details"], silver["crm_prd_info"])
 
 
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed each category's sales from year to year: volume, price, new or dropped products."""
+    s = _star(spark, folder)
+    return R.sales_change_drivers(s.fact_sales, s.dim_product)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product expected in the next three months, and in the last three beside what was sold."""
+    s = _star(spark, folder)
+    return forecast.demand_forecast(s.fact_sales, s.dim_product)
+
+
+def repurchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each customer orders within 90 days, now and three months ago."""
+    return forecast.repurchase_forecast(_star(spark, folder).fact_sales)
+
+
 def sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units, margin and category share per category and subcategory."""
     s = _star(spark, folder)
@@ -499,3 +517,31 @@ FROM (SELECT s.*, (SELECT prd_cost FROM silver_crm_prd_info p
                    ORDER BY prd_start_dt DESC, prd_id DESC NULLS LAST, prd_cost DESC NULLS LAST LIMIT 1) AS cost
       FROM silver_crm_sales_details s)
 GROUP BY 1, 2""")
+
+SALES_CHANGE_DRIVERS_SQL = over_star("""
+SELECT category, CAST(year AS INTEGER) AS year,
+       CAST(sum(CASE WHEN yr = year THEN amount ELSE 0 END) AS BIGINT) AS total_sales,
+       CAST(sum(CASE WHEN yr < year THEN amount ELSE 0 END) AS BIGINT) AS prev_sales,
+       CAST(coalesce(any_value(volume), 0) AS BIGINT) AS volume_effect,
+       CAST(coalesce(any_value(change - volume), 0) AS BIGINT) AS price_effect,
+       CAST(coalesce(any_value(added), 0) AS BIGINT) AS new_products,
+       CAST(coalesce(any_value(dropped), 0) AS BIGINT) AS dropped_products,
+       CAST(sum(CASE WHEN measured THEN 0 WHEN yr = year THEN amount ELSE -amount END) AS BIGINT) AS other_effect
+FROM (SELECT l.*, yr + step AS year FROM (
+        SELECT category, year(order_date) AS yr, coalesce(sales_amount, 0) AS amount,
+               product_key <> -1 AND sales_amount IS NOT NULL AND quantity IS NOT NULL AS measured
+        FROM fact_sales JOIN dim_product USING (product_key) WHERE order_date IS NOT NULL) l, (VALUES (0), (1)) t(step)) x
+LEFT JOIN (
+  SELECT category AS c, y, sum(floor_div) AS volume, sum(CASE WHEN q > 0 AND q0 > 0 THEN s - s0 END) AS change,
+         sum(CASE WHEN q0 = 0 THEN s END) AS added, sum(CASE WHEN q = 0 THEN -s0 END) AS dropped
+  FROM (SELECT *, CASE WHEN q > 0 AND q0 > 0 THEN ((q - q0) * s0 - (((q - q0) * s0) % q0 + q0) % q0) // q0 END AS floor_div
+        FROM (SELECT category, product_key, y, sum(CASE WHEN year(order_date) = y THEN quantity ELSE 0 END) AS q,
+                     sum(CASE WHEN year(order_date) = y - 1 THEN quantity ELSE 0 END) AS q0,
+                     sum(CASE WHEN year(order_date) = y THEN sales_amount ELSE 0 END) AS s,
+                     sum(CASE WHEN year(order_date) = y - 1 THEN sales_amount ELSE 0 END) AS s0
+              FROM fact_sales JOIN dim_product USING (product_key)
+              JOIN (SELECT DISTINCT year(order_date) + i AS y FROM fact_sales, (VALUES (0), (1)) t(i)) ON year(order_date) IN (y, y - 1)
+              WHERE product_key <> -1 AND sales_amount IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2, 3))
+  GROUP BY 1, 2) e ON e.c IS NOT DISTINCT FROM x.category AND e.y = x.year
+WHERE year > (SELECT min(year(order_date)) FROM fact_sales) AND year <= (SELECT max(year(order_date)) FROM fact_sales)
+GROUP BY 1, 2""")

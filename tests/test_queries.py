@@ -86,6 +86,8 @@ PAIRS = {
     "margin_at_sale_cost": (R.margin_at_sale_cost, R.MARGIN_AT_SALE_COST_SQL),
     "load_history": (H.load_history, H.FEED_HISTORY_SQL),
     "load_batches": (H.load_batches, H.RUN_OUTCOMES_SQL),
+    "load_anomalies": (H.load_anomalies, H.UNUSUAL_LOADS_SQL),
+    "sales_change_drivers": (R.sales_change_drivers, R.SALES_CHANGE_DRIVERS_SQL),
     "build_silver": (W.build_silver, W.SILVER_ROW_COUNTS_SQL),
 }
 
@@ -107,7 +109,7 @@ ODD = {
     "customer_cohorts", "top_products_per_category", "product_report", "top_products_by_sales",
     "bottom_products_by_sales", "key_metrics_rollup", "sales_by_category_year", "sales_by_product_line",
     "sales_by_subcategory", "build_gold", "data_dictionary", "product_abc_classes", "next_category_purchases",
-    "margin_at_sale_cost", "load_history", "load_batches", "build_silver",
+    "margin_at_sale_cost", "load_history", "load_batches", "load_anomalies", "sales_change_drivers", "build_silver",
 }
 
 CASES = [(name, folder) for name in sorted(PAIRS) for folder in FOLDERS
