@@ -4,11 +4,16 @@ Each function takes the bronze DataFrame as loaded and returns the silver
 DataFrame; nothing is written here. Selecting one row per key uses
 :func:`~lakehold.operators.ranking.pick_first`, an aggregate with a map-side
 step, so a heavily repeated key does not land in one sorting task.
+
+The steps that choose among rows take ``carry``, columns to keep beside the
+silver ones, such as the line that a row came from. Among rows that are equal
+otherwise, the smallest carried values stay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,7 +73,7 @@ def _lower_cols(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def silver_customers(cust: DataFrame) -> DataFrame:
+def silver_customers(cust: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One current row per customer id, text cleaned and codes labelled.
 
     The newest create date wins (a missing date counts oldest); ties go to
@@ -83,6 +88,7 @@ def silver_customers(cust: DataFrame) -> DataFrame:
         label("cst_marital_status", MARITAL_LABELS).alias("cst_marital_status"),
         label("cst_gndr", GENDER_LABELS).alias("cst_gndr"),
         F.col("cst_create_date").cast("date").alias("cst_create_date"),
+        *carry,
     )
     return pick_first(rows, ["cst_id"], [
         Order(sortable("cst_create_date", "date"), descending=True),
@@ -91,7 +97,7 @@ def silver_customers(cust: DataFrame) -> DataFrame:
     ])
 
 
-def silver_products(prd: DataFrame) -> DataFrame:
+def silver_products(prd: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every distinct product version with its key split and end date repaired.
 
     The cleaned, upper-cased key gives the category id (first five
@@ -100,7 +106,9 @@ def silver_products(prd: DataFrame) -> DataFrame:
     next later start of the same product, or NULL when there is none.
     """
     key = F.upper(clean("prd_key"))
-    versions = prd.distinct().select(
+    own = [c for c in prd.columns if c not in carry]
+    distinct = prd.groupBy(*own).agg(*(F.min(c).alias(c) for c in carry)) if carry else prd.distinct()
+    versions = distinct.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         F.regexp_replace(F.substring(key, 1, 5), "-", "_").alias("cat_id"),
         F.substring(key, 7, 1 << 30).alias("prd_key"),
@@ -109,6 +117,7 @@ def silver_products(prd: DataFrame) -> DataFrame:
         label("prd_line", PRODUCT_LINE_LABELS).alias("prd_line"),
         F.col("prd_start_dt").cast("timestamp_ntz").alias("prd_start_dt"),
         F.col("prd_end_dt").cast("timestamp_ntz").alias("prd_end_dt"),
+        *carry,
     )
     # Next strictly later start of the same product: the distinct starts,
     # each paired with the one after it. A product has few versions, so the
@@ -122,7 +131,7 @@ def silver_products(prd: DataFrame) -> DataFrame:
                  F.col("next_start") - F.expr("INTERVAL 1 DAY")).otherwise(F.col("prd_end_dt"))
     return repaired.select(
         "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
-        end.cast("timestamp_ntz").alias("prd_end_dt"))
+        end.cast("timestamp_ntz").alias("prd_end_dt"), *carry)
 
 
 def reconcile_measures(sales: DataFrame) -> DataFrame:
@@ -174,7 +183,7 @@ def silver_sales(sales: DataFrame) -> DataFrame:
     return reconcile_measures(decoded)
 
 
-def silver_demographics(demo: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def silver_demographics(demo: DataFrame, as_of: dt.date = AS_OF, carry: Sequence[str] = ()) -> DataFrame:
     """ERP demographics keyed like CRM customers, one row per key.
 
     The key loses one leading ``X``; birth dates after ``as_of`` are
@@ -185,12 +194,13 @@ def silver_demographics(demo: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         F.regexp_replace(code("cid"), "^X", "").alias("cid"),
         F.when(F.col("bdate") <= F.lit(as_of), F.col("bdate")).cast("date").alias("bdate"),
         label("gen", GENDER_LABELS).alias("gen"),
+        *carry,
     ).where(F.col("cid").isNotNull())
     return pick_first(rows, ["cid"], [
         Order(sortable("bdate", "date"), descending=True), Order("gen")])
 
 
-def silver_locations(loc: DataFrame) -> DataFrame:
+def silver_locations(loc: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """ERP locations keyed like CRM customers with a standard country, one row per key.
 
     A known country is preferred over ``Unknown``; then the smallest label.
@@ -199,12 +209,13 @@ def silver_locations(loc: DataFrame) -> DataFrame:
     rows = d.select(
         F.regexp_replace(code("cid"), "-", "").alias("cid"),
         country_label("cntry").alias("cntry"),
+        *carry,
     ).where(F.col("cid").isNotNull())
     return pick_first(rows, ["cid"], [
         Order(F.col("cntry") == "Unknown"), Order("cntry")])
 
 
-def silver_categories(cat: DataFrame) -> DataFrame:
+def silver_categories(cat: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per category id: text cleaned, maintenance as Yes/No."""
     d = _lower_cols(cat)
     rows = d.select(
@@ -212,5 +223,6 @@ def silver_categories(cat: DataFrame) -> DataFrame:
         clean("cat").alias("cat"),
         clean("subcat").alias("subcat"),
         label("maintenance", MAINTENANCE_LABELS, default=None).alias("maintenance"),
+        *carry,
     ).where(F.col("id").isNotNull())
     return pick_first(rows, ["id"], [Order("cat"), Order("subcat"), Order("maintenance")])

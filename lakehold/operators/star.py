@@ -67,6 +67,15 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
     return dim.unionByName(unknown)
 
 
+def current_products(products: DataFrame) -> DataFrame:
+    """The latest version of each product, as :func:`dim_product` chooses it."""
+    return pick_first(products.where(F.col("prd_key").isNotNull()), ["prd_key"], [
+        Order(sortable("prd_start_dt", "timestamp_ntz"), descending=True),
+        Order(F.col("prd_id"), descending=True),
+        *(Order(F.col(name)) for name in ("cat_id", "prd_nm", "prd_cost", "prd_line")),
+    ])
+
+
 def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The latest version of each product with its category, plus key -1.
 
@@ -79,11 +88,7 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     shared with another product get -2, -3, ... in order of product number,
     so keys are unique. Only those few are numbered in one window.
     """
-    current = pick_first(products.where(F.col("prd_key").isNotNull()), ["prd_key"], [
-        Order(sortable("prd_start_dt", "timestamp_ntz"), descending=True),
-        Order(F.col("prd_id"), descending=True),
-        *(Order(F.col(name)) for name in ("cat_id", "prd_nm", "prd_cost", "prd_line")),
-    ])
+    current = current_products(products)
     own = (current.where("prd_id >= 0").groupBy("prd_id").agg(F.count("*").alias("_n")).where("_n = 1")
            .select("prd_id", F.col("prd_id").alias("_own")))
     current = current.join(own, "prd_id", "left")
