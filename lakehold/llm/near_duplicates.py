@@ -35,6 +35,8 @@ SKETCH_BITS = 256
 SLACK = 5.5
 #: Documents per block when members of different components are compared.
 BLOCK = 128
+#: Parts into which the copies of one text are dealt when they get their component.
+COPY_PARTS = 16
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -156,9 +158,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = texts_of(documents, id_col, text_col)
     signed = saved(texts.mapInArrow(_signatures(shingle_words), _SIGNED))
-    classes = (signed.where("set_id IS NOT NULL").groupBy("set_id")
-               .agg(F.min("doc_id").alias("class_id")))
-    first = signed.join(classes, "set_id").where("doc_id = class_id")
+    # One aggregate with a partial step in every task, so that copies are reduced before they meet.
+    kept = ("doc_id", "n_shingles", "symbols", "bits0", "bits1", "bits2", "bits3")
+    classes = saved(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min_by(F.struct(*kept), "doc_id").alias("first")))
+    first = classes.where("first IS NOT NULL").select("first.*")
     keyed = first.select("doc_id", F.explode(index_keys()).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = saved(keyed.join(shared, "key").join(
@@ -190,10 +194,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     found = _links_between(sets, strays, _near(mixed, strays, threshold), threshold)
     links = saved(links.union(found))
 
-    found = components(links).withColumnRenamed("doc_id", "class_id")
-    joined = signed.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left").join(
-        found, "class_id", "left")
-    component = F.coalesce("component_id", "class_id", "doc_id")
+    # Texts without copies or links are components of their own. The others are joined in parts, so that
+    # the copies of one text are spread over several tasks.
+    part = F.array(*map(F.lit, range(COPY_PARTS)))
+    answers = (classes.select("set_id", "copies", F.col("first.doc_id").alias("doc_id"))
+               .join(components(links), "doc_id", "left").where("copies > 1 OR component_id IS NOT NULL")
+               .select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"), F.explode(part).alias("part")))
+    joined = signed.select("doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int").alias(
+        "part")).join(answers, ["set_id", "part"], "left")
+    component = F.coalesce("component_id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
                          component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
