@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from lakehold.functions.dates import decode_int_date
 from lakehold.operators.ingest import classify_lines
 from lakehold.operators.reports import sales_trend_daily
 from lakehold.plans.layers import Layers
@@ -36,3 +37,13 @@ def test_feed_filter_reaches_the_landing_scan(spark, data_dir, capsys):
     plan = _plan(classify_lines(lines, feed("crm_sales_details")), capsys)
     assert "EqualTo(file_name,source_crm/sales_details.csv)" in plan
     assert "Exchange" not in plan
+
+
+def test_dates_are_calculated_and_equal_parsed_ones(spark, capsys):
+    years = "array(0, 1, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000)"
+    days = spark.range(10000).selectExpr("id", f"explode({years}) AS year").selectExpr("cast(year * 10000 + id AS int) AS day")
+    parsed = "CASE WHEN day BETWEEN 10000000 AND 99999999 THEN try_to_date(cast(day AS string), 'yyyyMMdd') END"
+    decoded = days.select("day", decode_int_date("day").alias("date"))
+    assert "gettimestamp" not in _plan(decoded, capsys)
+    assert decoded.where(f"NOT (date <=> {parsed})").count() == 0
+    assert decoded.where("date IS NOT NULL").count() == 5 * 365 + 2 * 366
