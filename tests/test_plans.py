@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from lakehold.functions.dates import decode_int_date
 from lakehold.operators.ingest import classify_lines
 from lakehold.operators.reports import sales_trend_daily
+from lakehold.plans import report_jobs
 from lakehold.plans.layers import Layers
 from lakehold.sources.feeds import feed
 from lakehold.sources.landing import read_landing_table
@@ -39,6 +42,11 @@ def test_feed_filter_reaches_the_landing_scan(spark, data_dir, capsys):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("report", [report_jobs.key_metrics_rollup], ids=lambda report: report.__name__)
+def test_steps_that_fill_memory_keep_the_set_number_of_tasks(spark, data_dir, capsys, report):
+    assert "REPARTITION_BY_NUM" in _plan(report(spark, f"{data_dir}/sf0.001"), capsys)
+
+
 def test_dates_are_calculated_and_equal_parsed_ones(spark, capsys):
     years = "array(0, 1, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000)"
     days = spark.range(10000).selectExpr("id", f"explode({years}) AS year").selectExpr("cast(year * 10000 + id AS int) AS day")
