@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lakehold.functions.dates import decode_int_date
+from lakehold.operators.compare import repeated_rows
 from lakehold.operators.ingest import classify_lines
 from lakehold.operators.reports import sales_trend_daily
 from lakehold.plans import report_jobs
@@ -47,6 +48,12 @@ def test_steps_that_fill_memory_keep_the_set_number_of_tasks(spark, data_dir, ca
     assert "REPARTITION_BY_NUM" in _plan(report(spark, f"{data_dir}/sf0.001"), capsys)
 
 
+def test_repeats_are_counted_over_the_set_number_of_tasks(spark, capsys):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, "a"), (1, "a "), (1, None)], "id int, text string")
+    assert "REPARTITION_BY_NUM" in _plan(repeated_rows(rows), capsys)
+    assert repeated_rows(rows).first().repeated_rows == 2
+
+
 def test_dates_are_calculated_and_equal_parsed_ones(spark, capsys):
     years = "array(0, 1, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000)"
     days = spark.range(10000).selectExpr("id", f"explode({years}) AS year").selectExpr("cast(year * 10000 + id AS int) AS day")
