@@ -29,6 +29,7 @@ from lakehold.functions.text import (
     label,
 )
 from lakehold.operators.cleanse import reconcile_measures
+from lakehold.operators.ranking import dealt_out
 from lakehold.operators.sketches import approx_distinct
 from lakehold.operators.star import UNKNOWN_KEY
 
@@ -47,8 +48,11 @@ def _rules_table(df: DataFrame, rules: Mapping[str, Column], duplicates: tuple[s
 
 
 def _with_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows of ``df`` with their copy count (NULLs compare equal)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """The distinct rows of ``df`` with their copy count (NULLs compare equal).
+
+    Most rows have no copy, so counting them before the shuffle would only take memory.
+    """
+    return dealt_out(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _rows_sharing_a_key(df: DataFrame, key: Column, rows: Column) -> Column:

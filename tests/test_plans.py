@@ -10,7 +10,7 @@ from lakehold.functions.dates import decode_int_date
 from lakehold.operators.compare import repeated_rows
 from lakehold.operators.ingest import classify_lines
 from lakehold.operators.reports import sales_trend_daily
-from lakehold.plans import report_jobs
+from lakehold.plans import quality_jobs, report_jobs
 from lakehold.plans.layers import Layers
 from lakehold.sources.feeds import feed
 from lakehold.sources.landing import read_landing_table
@@ -43,7 +43,7 @@ def test_feed_filter_reaches_the_landing_scan(spark, data_dir, capsys):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("report", [report_jobs.key_metrics_rollup, report_jobs.next_category_purchases], ids=lambda report: report.__name__)
+@pytest.mark.parametrize("report", [report_jobs.key_metrics_rollup, report_jobs.next_category_purchases, quality_jobs.quality_report_sales], ids=lambda report: report.__name__)
 def test_steps_that_fill_memory_keep_the_set_number_of_tasks(spark, data_dir, capsys, report):
     assert "REPARTITION_BY_NUM" in _plan(report(spark, f"{data_dir}/sf0.001"), capsys)
 
