@@ -32,18 +32,12 @@ REASONS = ("field_count", "bad_int", "bad_date", "too_long")
 
 def utf16_length(text: Column) -> Column:
     """Length of ``text`` in UTF-16 code units (supplementary characters count twice)."""
-    return F.octet_length(F.encode(text, "UTF-16LE")) / 2
+    return F.length(text) + F.length(F.regexp_replace(text, r"[^\x{10000}-\x{10FFFF}]+", ""))
 
 
 def _too_long(text: Column, limit: int) -> Column:
-    # Code points never exceed UTF-16 units and units never exceed twice the
-    # code points, so the encoding is only measured in the ambiguous band.
-    n = F.length(text)
-    return (
-        F.when(n > limit, F.lit(True))
-        .when(n * 2 <= limit, F.lit(False))
-        .otherwise(utf16_length(text) > limit)
-    )
+    # UTF-8 never takes fewer bytes than UTF-16 takes units, so only longer texts need counting.
+    return (F.octet_length(text) > limit) & (utf16_length(text) > limit)
 
 
 def typed_value(raw: Column, kind: str) -> Column:
@@ -60,10 +54,12 @@ def typed_value(raw: Column, kind: str) -> Column:
     raise ValueError(f"unknown field type {kind!r}")
 
 
-def failure_reason(raw: Column, kind: str, limit: int = TEXT_LIMIT) -> Column:
-    """The reject reason for one field, or ``NULL`` when the field loads."""
-    value = F.nullif(raw, F.lit(""))
+def failure_reason(raw: Column, kind: str, limit: int = TEXT_LIMIT, typed: Column | None = None) -> Column:
+    """The reject reason for one field, or ``NULL`` when the field loads.
+
+    ``typed`` is the field's typed value where that is at hand already.
+    """
     if kind == "text":
-        return F.when(value.isNotNull() & _too_long(value, limit), F.lit("too_long"))
+        return F.when(_too_long(raw, limit), F.lit("too_long"))
     bad = "bad_int" if kind == "int" else "bad_date"
-    return F.when(value.isNotNull() & typed_value(raw, kind).isNull(), F.lit(bad))
+    return F.when((raw != "") & (typed_value(raw, kind) if typed is None else typed).isNull(), F.lit(bad))

@@ -42,15 +42,15 @@ def fields(parts: Column, n: int) -> list[Column]:
     return out + [rest]
 
 
-def reason_from_fields(feed: Feed, parts: Column, values: Sequence[Column],
+def reason_from_fields(feed: Feed, parts: Column, values: Sequence[Column], typed: Sequence[Column],
                        limit: int = TEXT_LIMIT) -> Column:
-    """Reject reason from the split line and its raw field values, or NULL.
+    """Reject reason from the split line and its raw and typed field values, or NULL.
 
     Too few fields wins; otherwise the leftmost failing column decides.
     """
     reasons = [F.when(F.size(parts) < len(feed.columns), F.lit("field_count"))]
-    for value, (_, kind) in zip(values, feed.columns):
-        reasons.append(failure_reason(value, kind, limit))
+    for value, own, (_, kind) in zip(values, typed, feed.columns):
+        reasons.append(failure_reason(value, kind, limit, own))
     return F.coalesce(*reasons)
 
 
@@ -71,10 +71,11 @@ def classify_lines(lines: DataFrame, feed: Feed, limit: int = TEXT_LIMIT) -> Dat
     typed = raw.select(
         *[typed_value(v, kind).cast(feed.schema[k].dataType).alias(name)
           for k, (v, (name, kind)) in enumerate(zip(values, feed.columns))],
-        "line_no", "line",
-        reason_from_fields(feed, F.col("_parts"), values, limit).alias("reason"),
+        "line_no", "line", "_parts", *values,
     )
-    return typed
+    own = [F.col(name) for name in feed.column_names]
+    return typed.select(*own, "line_no", "line",
+                        reason_from_fields(feed, F.col("_parts"), values, own, limit).alias("reason"))
 
 
 def validate_lines(lines: DataFrame, feeds: Sequence[Feed], limit: int = TEXT_LIMIT) -> DataFrame:

@@ -62,3 +62,10 @@ def test_dates_are_calculated_and_equal_parsed_ones(spark, capsys):
     assert "gettimestamp" not in _plan(decoded, capsys)
     assert decoded.where(f"NOT (date <=> {parsed})").count() == 0
     assert decoded.where("date IS NOT NULL").count() == 5 * 365 + 2 * 366
+
+
+def test_each_field_is_typed_once(spark, data_dir, capsys):
+    lines = read_landing_table(spark, f"{data_dir}/sf0.001/landing_lines.parquet")
+    sales = feed("crm_sales_details")
+    classify_lines(lines, sales).explain()
+    assert capsys.readouterr().out.count("try_cast") == sum(kind == "int" for _, kind in sales.columns)
