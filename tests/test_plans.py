@@ -43,7 +43,9 @@ def test_feed_filter_reaches_the_landing_scan(spark, data_dir, capsys):
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("report", [report_jobs.key_metrics_rollup, report_jobs.next_category_purchases, report_jobs.sales_by_subcategory, quality_jobs.quality_report_sales], ids=lambda report: report.__name__)
+@pytest.mark.parametrize("report", [report_jobs.key_metrics_rollup, report_jobs.next_category_purchases,
+                                    report_jobs.sales_by_subcategory, report_jobs.customer_report,
+                                    quality_jobs.quality_report_sales], ids=lambda report: report.__name__)
 def test_steps_that_fill_memory_keep_the_set_number_of_tasks(spark, data_dir, capsys, report):
     assert "REPARTITION_BY_NUM" in _plan(report(spark, f"{data_dir}/sf0.001"), capsys)
 
