@@ -26,6 +26,11 @@ from lakehold.llm.labelled import score_features, training_labels
 ORDINARY_BYTES = 4096
 #: Labelled ordinary documents whose whole texts train the ordinary dictionary.
 ORDINARY_TEXTS = 500
+#: Characters of the shortest and the longest beginning that stands for the inflected forms of a word.
+STEM_LENGTHS = (4, 9)
+#: Least log-likelihood ratio of a telling beginning, and its least part of the best one's ratio. What
+#: tells less than that mostly comes from copies with small changes, of which each repeats all its words.
+LEAST_RATIO, LEAST_PART = 15, 0.05
 #: A document counts as toxic from this score on.
 TOXIC = 0.7
 #: Bytes gained by a window, at each of which windows are counted.
@@ -37,8 +42,9 @@ KEPT_WINDOWS = 500_000
 def _settings(size: int) -> zstandard.ZstdCompressionParameters:
     """Settings with which a window can refer to all of a dictionary of ``size`` bytes."""
     log = max(14, size.bit_length())
+    # Two links for each byte and a deep search, or else the longest match among similar words is missed.
     return zstandard.ZstdCompressionParameters(
-        window_log=log, hash_log=log, chain_log=log, search_log=4, min_match=4, target_length=32,
+        window_log=log, hash_log=log, chain_log=log + 1, search_log=8, min_match=4, target_length=32,
         strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
@@ -76,34 +82,58 @@ class Distance:
         return [*above, *share, float(gains.max(initial=0)), float(np.log1p(len(gains)))]
 
 
-def train_dictionaries(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Words for the toxic and the ordinary dictionary from rows of ``text`` and ``label``.
+def _beginnings(word: str) -> list[str]:
+    """The whole word, marked by a space, and its beginnings."""
+    least, most = STEM_LENGTHS
+    return [word + " ", *(word[:length] for length in range(least, min(most, len(word)) + 1))]
+
 
-    Toxic text stands out by the words that more toxic than ordinary documents
-    hold than chance allows, by the log-likelihood ratio; all of them are kept. The
-    labelled rows, and with them these words, are bounded in number. The ordinary dictionary is trained on whole ordinary texts.
+def telling_words(labelled: DataFrame) -> list[bytes]:
+    """Words that mark toxic text, the most telling ones last, from distinct rows of ``text`` and ``label``.
+
+    Beginnings of words are judged by how many more toxic than ordinary documents
+    hold them than chance allows, by the log-likelihood ratio. So the inflected forms
+    of a word tell together, though each may be rare. Every word of a toxic
+    document that has a telling beginning is returned; the labelled rows, and with
+    them these words, are bounded in number.
     """
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = (Counter(), Counter())
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            counts[label > 0].update({*words_of(text), b""})  # the empty word counts documents
-        words = list({*counts[0], *counts[1]})
+            parts = {part for word in set(words_of(text)) for part in _beginnings(word.decode())}
+            counts[label > 0].update(parts | {""})  # the empty part counts documents
+        parts = list({*counts[0], *counts[1]})
         return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)],
-            names=["word", "ordinary", "toxic"])
-
-    counts = saved(labelled.mapInArrow(per_batch(rows), "word binary, ordinary long, toxic long")
-                   .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    total = counts.where(F.length("word") == 0).first()
-    toxic: list[bytes] = []
-    if total and total.toxic and total.ordinary:
-        share = total.toxic / (total.toxic + total.ordinary)
-        part = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / expected)).otherwise(0.0)
-        every = F.col("toxic") + F.col("ordinary")
-        ratio = 2 * (part("toxic", every * share) + part("ordinary", every * (1 - share)))
-        telling = (counts.where((F.length("word") > 0) & (F.col("toxic") > every * share))
-                   .select("word", ratio.alias("ratio")).where("ratio > 15").orderBy(F.desc("ratio"), "word"))
-        toxic = [bytes(row.word) for row in telling.collect()][::-1]
+            [pa.array(parts, pa.string()), *(pa.array([c[p] for p in parts], pa.int64()) for c in counts)],
+            names=["part", "ordinary", "toxic"])
+
+    counts = saved(labelled.mapInArrow(per_batch(rows), "part string, ordinary long, toxic long")
+                   .groupBy("part").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    total = counts.where("part = ''").first()
+    if not (total and total.toxic and total.ordinary):
+        return []
+    share = total.toxic / (total.toxic + total.ordinary)
+    term = lambda n, expected: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / expected)).otherwise(0.0)
+    every = F.col("toxic") + F.col("ordinary")
+    ratio = 2 * (term("toxic", every * share) + term("ordinary", every * (1 - share)))
+    ratios = counts.where((F.length("part") > 0) & (F.col("toxic") > every * share)).select("part", ratio.alias("ratio"))
+    best = ratios.agg(F.coalesce(F.max("ratio"), F.lit(0.0))).first()[0]
+    telling = ratios.where(F.col("ratio") > max(LEAST_RATIO, LEAST_PART * best))
+    least, most = STEM_LENGTHS
+    word = F.rtrim("part")
+    stems = F.transform(F.sequence(F.lit(least), F.lit(most)), lambda length: F.substring(word, F.lit(1), length))
+    found = (counts.where("toxic > 0 and part like '_% '").select(
+        word.alias("word"), F.explode(F.array_distinct(F.concat(F.array("part"), F.filter(stems, lambda s: F.length(s) >= least)))).alias("part"))
+        .join(telling, "part").groupBy("word").agg(F.max("ratio").alias("ratio")).orderBy("ratio", "word"))
+    return [row.word.encode() for row in found.collect()]
+
+
+def train_dictionaries(labelled: DataFrame) -> tuple[list[bytes], list[bytes]]:
+    """Words for the toxic and the ordinary dictionary from rows of ``text`` and ``label``.
+
+    The ordinary dictionary is trained on whole ordinary texts.
+    """
+    toxic = telling_words(labelled)
     texts = [b" ".join(words_of(row.text)) for row in labelled.where("label = 0").orderBy(F.xxhash64("text"))
              .limit(ORDINARY_TEXTS).collect()]
     pieces = [text[i:i + 200] for text in texts for i in range(0, len(text), 200)]
@@ -124,7 +154,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column, id_co
     """
     texts = texts_of(documents, id_col, text_col)
     known = saved(training_labels(labels, label_col, learn, id_col))
-    trained = train_dictionaries(saved(texts.join(F.broadcast(known), "doc_id").select("text", "label")))
+    trained = train_dictionaries(saved(texts.join(F.broadcast(known), "doc_id").select("text", "label").distinct()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distance = Distance(*trained)
